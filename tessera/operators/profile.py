@@ -519,6 +519,13 @@ def box_stats_by(df: DataFrame, column: str, by: str, factor: float = 1.5) -> Da
         "whisker_low", "whisker_high", F.col("outliers").cast("long"))
 
 
+def _pair_r(n: str, r: str):
+    """Pearson r guarded to [-1, 1]; null below 2 pairs or with a constant
+    side (Spark's corr gives NaN there)."""
+    return F.when(F.col(n) >= 2, F.greatest(F.lit(-1.0), F.least(
+        F.lit(1.0), F.nanvl(F.col(r), F.lit(None).cast("double")))))
+
+
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r and pair count for every ordered pair of numeric columns,
     each pair over the rows where both are present (one pass)."""
@@ -532,15 +539,11 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
             both = x.isNotNull() & y.isNotNull()
             k = len(pairs)
             pairs.append((a, b))
-            aggs += [F.count(F.when(both, 1)).alias(f"n{k}"),
-                     F.corr(F.when(both, x), F.when(both, y)).alias(f"r{k}"),
-                     F.var_pop(F.when(both, x)).alias(f"vx{k}"),
-                     F.var_pop(F.when(both, y)).alias(f"vy{k}")]
+            aggs += [F.count(F.when(both, 1)).alias(f"n{k}"), F.corr(x, y).alias(f"r{k}")]
     wide = df.agg(*aggs)
     structs = []
     for k, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{k}") >= 2) & (F.col(f"vx{k}") > 0) & (F.col(f"vy{k}") > 0)
-        r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r{k}"))))
+        r = _pair_r(f"n{k}", f"r{k}")
         structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                 F.col(f"n{k}").cast("long").alias("n"), r.alias("r")))
         if a != b:
@@ -552,22 +555,15 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
 def target_correlation(df: DataFrame, target: str) -> DataFrame:
     """Pearson r of each numeric column with the target, ranked by |r|."""
     names = [c for c in numeric_columns(df) if c != target]
-    aggs = []
     y = value(df, target).cast("double")
+    aggs = []
     for i, c in enumerate(names):
         x = value(df, c).cast("double")
         both = x.isNotNull() & y.isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"n{i}"),
-                 F.corr(F.when(both, x), F.when(both, y)).alias(f"r{i}"),
-                 F.var_pop(F.when(both, x)).alias(f"vx{i}"),
-                 F.var_pop(F.when(both, y)).alias(f"vy{i}")]
+        aggs += [F.count(F.when(both, 1)).alias(f"n{i}"), F.corr(x, y).alias(f"r{i}")]
     wide = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(names):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0)
-        structs.append(F.struct(F.lit(c).alias("column_name"),
-                                F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r{i}"))))
-                                .alias("r")))
+    structs = [F.struct(F.lit(c).alias("column_name"), _pair_r(f"n{i}", f"r{i}").alias("r"))
+               for i, c in enumerate(names)]
     long = wide.select(F.inline(F.array(*structs)))
     w = Window.orderBy(F.abs("r").desc_nulls_last(), F.col("column_name"))  # one row per column
     return long.select(

@@ -1,13 +1,15 @@
 """The shared folder where jobs write tables, models and checkpoints.
 
 On a cluster this is the folder named by ``spark.checkpoint.dir`` (or
-``tessera.work.dir`` when set), which every executor can reach.  Nothing
-here falls back to a machine-local temporary folder.
+``tessera.work.dir`` when set), which every executor can reach; a cluster
+session without one is an error.  Only a local-mode session, whose tasks
+all share one disk, gets a fresh temporary folder when none is set.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,11 @@ def work_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # a single-machine session: every task sees the same local disk
+        folder = tempfile.mkdtemp(prefix="tessera-")
+        spark.conf.set(WORK_DIR_KEY, folder)
+        return folder
     raise RuntimeError(
         "set spark.checkpoint.dir (or tessera.work.dir) to a shared folder; "
         "jobs write their tables, models and checkpoints there")
