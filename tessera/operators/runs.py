@@ -97,7 +97,8 @@ def run_comparison(runs: DataFrame) -> DataFrame:
     return global_row_number(
         latest.select("run_name", "algorithm", value(rows, "score").alias("score"), "status",
                       "saved_at"),
-        [F.col("score").desc_nulls_last(), F.col("run_name")], "rank")
+        [F.col("score").desc_nulls_last(), F.col("run_name")], "rank").withColumn(
+        "rank", F.col("rank").cast("int"))
 
 
 def vote_members(stability: DataFrame, top: int = 3) -> DataFrame:
