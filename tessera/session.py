@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "tessera",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g", **extra: str) -> SparkSession:
     """Create (or reuse) a session: AQE on, UTC session time, no web UI.
 
     On a cluster, leave ``master`` to spark-submit and size
@@ -21,6 +21,7 @@ def build_session(master: str = "local[*]", app: str = "tessera",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in extra.items():
         builder = builder.config(key.replace("__", "."), value)
