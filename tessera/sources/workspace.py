@@ -54,3 +54,11 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([work_dir(spark), tag, *parts])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
