@@ -64,6 +64,7 @@ class Design:
     slots: dict[str, list[str]] = field(default_factory=dict)
     scale: dict[str, tuple[float, float]] | None = None
     derived: dict[str, str] = field(default_factory=dict)
+    sources: dict[str, str] = field(default_factory=dict)
 
     def names(self) -> list[str]:
         out = [f"f_{c}" for c in self.numeric]
@@ -83,7 +84,8 @@ class Design:
     def statement(self) -> str:
         parts = []
         for c in self.numeric:
-            x = f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)), {float(self.fills[c])!r})"
+            src = self.sources.get(c, f"CAST(`{c}` AS DOUBLE)")
+            x = f"coalesce(nanvl(CAST({src} AS DOUBLE), CAST(NULL AS DOUBLE)), {float(self.fills[c])!r})"
             if self.scale is not None:
                 m, s = self.scale[c]
                 x = f"(({x}) - {m!r}) / {s!r}"
@@ -103,9 +105,15 @@ class Design:
 
 
 def fit_design(train: DataFrame, numeric: list[str], text: list[str] = (), scale: bool = False,
-               derived: dict[str, str] | None = None, max_slots: int = 200) -> Design:
+               derived: dict[str, str] | None = None, max_slots: int = 200,
+               sources: dict[str, str] | None = None) -> Design:
     """Learn fills (median / most frequent), one-hot slots (training values,
-    sorted) and optional z-scaling (mean, population std) on training rows."""
+    sorted) and optional z-scaling (mean, population std) on training rows.
+    ``sources`` gives SQL for numeric inputs computed from raw columns."""
+    sources = dict(sources or {})
+    raw = train
+    if sources:
+        train = train.withColumns({n: F.expr(e) for n, e in sources.items()})
     med = medians(train, numeric) if numeric else {}
     fills = {c: (med[c] if med[c] is not None else 0.0) for c in numeric}
     text_fills = {c: most_frequent(train, c) for c in text}
@@ -114,9 +122,9 @@ def fit_design(train: DataFrame, numeric: list[str], text: list[str] = (), scale
         vals = [r[0] for r in train.where(col(c).isNotNull()).select(col(c)).distinct()
                 .orderBy(col(c)).limit(max_slots).collect()]
         slots[c] = vals
-    d = Design(list(numeric), fills, list(text), text_fills, slots, None, dict(derived or {}))
+    d = Design(list(numeric), fills, list(text), text_fills, slots, None, dict(derived or {}), sources)
     if scale:
-        filled = SQLTransformer(statement=d.statement()).transform(train)
+        filled = SQLTransformer(statement=d.statement()).transform(raw)
         r = filled.agg(*[F.avg(f"f_{c}").alias(f"m{i}") for i, c in enumerate(numeric)],
                        *[F.stddev_pop(f"f_{c}").alias(f"s{i}") for i, c in enumerate(numeric)]).first()
         d.scale = {c: (r[f"m{i}"], r[f"s{i}"] if r[f"s{i}"] else 1.0) for i, c in enumerate(numeric)}
