@@ -116,8 +116,45 @@ def may_link(a: str, b: str, percent: int) -> Column:
                   f"AND least({a}.size - {a}.at, {b}.size - {b}.at) >= {need}")
 
 
+def needed_overlap(a: int, b: int, percent: int) -> int:
+    """Shingles that sets of these sizes must share."""
+    return -(-percent * (a + b) // (100 + percent))
+
+
+def plausible(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """Those of the pairs (a, b) whose prefixes leave room for the needed overlap.
+
+    Up to the smaller of their last tokens, two prefixes tell exactly what the
+    sets share; of the rest no more can be shared than the smaller set has left.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for side in "xy":
+                tokens = batch.column(side)
+                values = tokens.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                sides.append(((values >> np.uint64(8)) | (values << np.uint64(56)),
+                              np.cumsum(np.append(0, tokens.value_lengths().to_numpy(zero_copy_only=False))).tolist(),
+                              batch.column(f"{side}_size").to_pylist()))
+            (x, x_at, x_sizes), (y, y_at, y_sizes) = sides
+            keep = []
+            for i, (m, n) in enumerate(zip(x_sizes, y_sizes, strict=True)):
+                a, b = x[x_at[i]:x_at[i + 1]], y[y_at[i]:y_at[i + 1]]
+                last = min(a[-1], b[-1])
+                a, b = a[:np.searchsorted(a, last, "right")], b[:np.searchsorted(b, last, "right")]
+                both = np.sort(np.concatenate([a, b]))
+                shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                keep.append(shared + min(m - len(a), n - len(b)) >= needed_overlap(m, n, like.percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
+    known = join_small(sets.select("node", "n_shingles", "prefix"), nodes, ["node"], "left_semi")
+    return stored(pairs.join(known.toDF("a", "x_size", "x"), "a").join(known.toDF("b", "y_size", "y"), "b").mapInArrow(run, "a long, b long"), "plausible")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
+    pairs = plausible(pairs, sets, like)
     needed = stored(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
                     .select("node", "id", "low"), "compared")
     # an id may stand for several texts: the digest tells which one is meant
