@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tessera.llm.text import blocks, buffers, words
 CAPACITY = 4096
 #: Pieces are packed in groups of about so many tokens; a group leaves one poorly filled sequence at most.
 GROUP_TOKENS = 4096 * CAPACITY
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 4_000_000
 
 
 class OpenBins:
@@ -74,33 +75,50 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
 
 
 class WordTokenizer:
-    """A tokenizer whose words never reach across white space, with the ids of known words kept."""
+    """A tokenizer whose words never reach across white space, with the ids of known words kept.
+
+    Known words are a sorted array of hashes beside the place of their ids, about 30 bytes a word.
+    """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[int, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.begins = self.sizes = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, "<u4")
+
+    def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Encode new words; ``hashes`` are in order."""
+        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        begins = len(self.ids) + np.cumsum(sizes, dtype=np.int32) - sizes
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.begins, self.sizes = (np.insert(old, at, new) for old, new in (
+            (self.hashes, hashes), (self.begins, begins), (self.sizes, sizes)))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum()))])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text begins there."""
         found = words(data, offsets)
-        hashes, at, inverse = np.unique(found.hashes, return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        raw, starts, ends = data.tobytes(), found.starts[at], found.ends[at]
-        texts = [raw[starts[i]:ends[i]].decode("utf-8", "replace") for i in new]
-        for i, encoded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[keys[i]] = np.array(encoded.ids, "<u4").tobytes()
-        values = [self.known[key] for key in keys]
-        flat = np.frombuffer(b"".join(values), "<u4")
-        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[inverse]
+        hashes, first, inverse = np.unique(found.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > _CACHED_WORDS:
+            self.forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new[at == len(self.hashes)] = True
+        if new.any():
+            raw, places = data.tobytes(), first[new]
+            self.learn(hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in
+                                     zip(found.starts[places].tolist(), found.ends[places].tolist(), strict=True)])
+            at = np.searchsorted(self.hashes, hashes)
+        at = at[inverse]
+        lengths = self.sizes[at].astype(np.int64)
         ends = np.cumsum(lengths)
-        ids = flat[np.repeat(begins[inverse] - (ends - lengths), lengths) + np.arange(lengths.sum())]
-        return ids, np.concatenate([[0], ends])[found.first]
+        ids = self.ids[np.repeat(self.begins[at] - (ends - lengths), lengths) + np.arange(lengths.sum())]
+        return ids, np.append(0, ends)[found.first]
 
 
 @lru_cache(maxsize=2)
