@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -121,8 +122,9 @@ class WordTokenizer:
         return ids, np.append(0, ends)[found.first]
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(content: str) -> WordTokenizer:
+@lru_cache(maxsize=1)
+def load_tokenizer(content: str, job: str) -> WordTokenizer:
+    """The tokenizer of one packing job; its known words do not outlive the job's place in the worker."""
     return WordTokenizer(content)
 
 
@@ -131,9 +133,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
     """Tokenise whole texts, append ``end_id`` and cut what is longer than ``capacity``."""
     with open(tokenizer_file, encoding="utf-8") as file:  # a vocabulary: fixed size, sent with the tasks
         content = docs.sparkSession.sparkContext.broadcast(file.read())
+    job = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(content.value)
+        tokenizer = load_tokenizer(content.value, job)
         for batch in blocks(batches):
             ids, begins = tokenizer.encode(*buffers(batch.column("text")))
             rows: tuple[list, ...] = ([], [], [], [], [], [])
