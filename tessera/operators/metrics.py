@@ -132,7 +132,7 @@ def _totals(counts: DataFrame) -> DataFrame:
 def roc_auc(counts: DataFrame) -> Column:
     """Aggregate over :func:`cumulative_from_top` rows giving the tie-aware
     AUC: P(score of a positive > score of a negative) + half the ties."""
-    return F.sum(F.col("pos") * (F.col("below_neg") + 0.5 * F.col("neg")))
+    return F.sum(F.col("pos").cast("double") * (F.col("below_neg") + 0.5 * F.col("neg")))
 
 
 def binary_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -151,14 +151,14 @@ def binary_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     return j.select(ratio(F.col("tp") + (F.col("N") - F.col("fp")), F.col("P") + F.col("N")).alias("accuracy"),
                     p.alias("precision"), r.alias("recall"),
                     F.when(p + r == 0, 0.0).otherwise(2 * p * r / (p + r)).alias("f1"),
-                    ratio(F.col("auc_num"), F.col("P") * F.col("N")).alias("roc_auc"))
+                    ratio(F.col("auc_num"), F.col("P").cast("double") * F.col("N")).alias("roc_auc"))
 
 
 def average_precision(scored: DataFrame) -> DataFrame:
     """Step-wise average precision: sum over distinct thresholds (high to
     low) of the recall increase times the precision there."""
     cum = cumulative_from_top(score_counts(scored))
-    a = cum.agg(F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("s"),
+    a = cum.agg(F.sum(F.col("pos").cast("double") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("s"),
                 F.sum("pos").alias("P"), F.sum(F.col("pos") + F.col("neg")).alias("rows"))
     return a.select(ratio(F.col("s"), F.col("P")).alias("average_precision"),
                     F.col("P").cast("long").alias("positives"), F.col("rows").cast("long").alias("rows"))
@@ -234,7 +234,7 @@ def weighted_f1_at() -> Column:
 
 
 # candidate decision thresholds 0.20, 0.205, ..., 0.80
-THRESHOLD_GRID = [0.20 + 0.005 * i for i in range(121)]
+THRESHOLD_GRID = [(200 + 5 * i) / 1000 for i in range(121)]
 
 
 def optimize_threshold(scored: DataFrame, min_gain: float = 0.001) -> tuple[float, float, float]:

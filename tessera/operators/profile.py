@@ -159,7 +159,7 @@ def quality_issues(df: DataFrame, mostly_missing_pct: float = 40.0,
                  F.lit(None).cast("string").alias("column_name"),
                  F.col("duplicate_rows").alias("value")),
     ))).where(F.col("value") > 0)
-    mostly = s.where(100.0 * F.col("missing") / F.col("rows") > mostly_missing_pct).select(
+    mostly = s.where(F.try_divide(100.0 * F.col("missing"), F.col("rows")) > mostly_missing_pct).select(
         F.lit("mostly_missing").alias("issue"), "column_name", F.col("missing").alias("value"))
     wide = s.where(F.col("column_name").isin(list(text) or [""])
                    & (F.col("unique") > high_cardinality)).select(
@@ -196,7 +196,7 @@ def detect_id_like(df: DataFrame, target: str | None = None,
     names = [c for c in df.columns if c != target]
     s = column_summary(df, names, moments=False)
     by_name = [c for c in names if id_like_by_name(c)]
-    uratio = F.col("unique") / F.col("rows")
+    uratio = F.try_divide(F.col("unique"), F.col("rows"))
     reason = (F.when(F.col("column_name").isin(by_name or [""]), F.lit("name"))
               .when((F.col("unique") > min_unique) & (uratio > ratio), F.lit("unique_ratio")))
     return (s.select("column_name", reason.alias("reason"), uratio.alias("unique_ratio"))
@@ -215,10 +215,10 @@ def data_health_score(df: DataFrame, target: str | None = None) -> DataFrame:
         F.first("rows").alias("rows"),
         F.sum("missing").alias("missing_cells"),
         F.sum(F.when(F.col("unique") <= 1, 1).otherwise(0)).alias("constant_columns"),
-        F.sum(F.when(is_other & (F.col("unique") >= 50) & (F.col("unique") / rows > 0.5), 1)
+        F.sum(F.when(is_other & (F.col("unique") >= 50) & (F.try_divide(F.col("unique"), rows) > 0.5), 1)
               .otherwise(0)).alias("high_card_columns"),
         F.sum(F.when(is_other & (F.col("column_name").isin(by_name or [""])
-                                 | ((F.col("unique") / rows > 0.985) & (F.col("unique") > 20))), 1)
+                                 | ((F.try_divide(F.col("unique"), rows) > 0.985) & (F.col("unique") > 20))), 1)
               .otherwise(0)).alias("id_like_columns"),
         F.sum(F.when(F.col("column_name") == F.lit(target), F.col("missing")).otherwise(0))
         .alias("target_missing"),

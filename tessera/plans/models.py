@@ -327,21 +327,8 @@ def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("passenger_id", p1.alias("p_1"), (p1 >= 0.5).cast("int").alias("prediction"))
 
 
-def mlp_layers(n_inputs: int, n_rows: int) -> list[int]:
-    """Hidden layer widths by input width, halved below 500 training rows."""
-    if n_inputs <= 12:
-        hidden = [32, 16]
-    elif n_inputs <= 50:
-        hidden = [64, 32]
-    elif n_inputs <= 200:
-        hidden = [128, 64, 32]
-    else:
-        hidden = [256, 128, 64]
-    if n_rows < 500:
-        hidden = [max(8, h // 2) for h in hidden[:2]] + hidden[2:]
-    if n_rows < 1500 and len(hidden) > 2:
-        hidden = hidden[:-1]
-    return hidden
+#: Widths of the hidden layers for the six passenger features, and for a training set of fewer than SMALL_SET rows.
+HIDDEN, HIDDEN_SMALL, SMALL_SET = (32, 16), (16, 8), 500
 
 
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +344,7 @@ def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     ftr = prep(tr).withColumn("__v", F.pmod(F.xxhash64(F.lit(SEED), "passenger_id"), F.lit(10)) == 0)
     fit_rows, valid = ftr.where(~F.col("__v")), ftr.where(F.col("__v"))
     n_in = len(d.names())
-    layers = [n_in, *mlp_layers(n_in, tr.count()), 2]
+    layers = [n_in, *(HIDDEN_SMALL if tr.count() < SMALL_SET else HIDDEN), 2]
     best, best_loss, stale, weights = None, math.inf, 0, None
     for _ in range(60):
         est = MultilayerPerceptronClassifier(labelCol="survived", layers=layers, seed=SEED,

@@ -61,13 +61,16 @@ def test_recipe_bins_are_right_closed(spark):
 
 
 def test_outlier_steps_and_null_rows(spark):
-    # made-up values: A has one outlier, B is untouched, A has a null row
-    df = spark.createDataFrame([(1.0, 10.0), (2.0, 20.0), (3.0, 30.0), (100.0, 40.0), (None, 50.0)],
-                               "A double, B double")
-    capped = C.outlier_cap(df, "A")
-    assert capped.where(F.col("A").isNull()).count() == 1
-    assert [r["B"] for r in capped.collect()] == [10.0, 20.0, 30.0, 40.0, 50.0]
-    assert C.outlier_remove(df, "A").count() == 3
+    # 0..12 have quartiles 3 and 9, so the fences lie at -6 and 18: 18 stays, 19 and -40 do not
+    waits = [float(i) for i in range(13)]
+    quartiles = spark.createDataFrame([(w, "k") for w in waits], "wait double, desk string")
+    assert C.fit_fences(quartiles, "wait") == (-6.0, 18.0)
+    table = spark.createDataFrame([(w, "k") for w in [*waits[:-2], 19.0, -40.0, None]], "wait double, desk string")
+    low, high = C.fit_fences(table, "wait")
+    capped = C.outlier_cap(table, "wait")
+    assert capped.agg(F.min("wait"), F.max("wait")).first()[:] == (low, max(10.0, min(19.0, high)))
+    assert capped.filter("wait IS NULL").count() == 1 and capped.filter("desk = 'k'").count() == 14
+    assert C.outlier_remove(table, "wait").filter("wait IS NULL OR wait = -40").count() == 0
 
 
 def test_label_codes_sorted_with_nan_text(spark):
@@ -77,10 +80,20 @@ def test_label_codes_sorted_with_nan_text(spark):
 
 
 def test_impute_mean_touches_one_column(spark):
-    df = spark.createDataFrame([(20.0, 100.0), (None, None), (40.0, 300.0), (60.0, 400.0)],
-                               "Age double, Income double")
-    out = C.impute_mean(df, "Age").collect()
-    assert out[1]["Age"] == pytest.approx(40.0) and out[1]["Income"] is None
+    df = spark.createDataFrame([(1, 0.5, None), (2, None, 7), (3, 2.0, None), (4, float("nan"), 9)], "id int, load double, slot int")
+    out = {r["id"]: (r["load"], r["slot"]) for r in C.impute_mean(df, "load").collect()}
+    assert out == {1: (0.5, None), 2: (1.25, 7), 3: (2.0, None), 4: (1.25, 9)}
+
+
+def test_empty_tables_have_no_issues(spark):
+    df = spark.createDataFrame([], "id long, name string, x double")
+    assert P.quality_issues(df).count() == 0
+    assert [r["reason"] for r in P.detect_id_like(df).collect()] == ["name"]
+    assert P.data_health_score(df).count() == 1
+
+
+def test_threshold_grid_reaches_equal_scores(spark):
+    assert 0.35 in M.THRESHOLD_GRID and 0.705 in M.THRESHOLD_GRID
 
 
 def test_roc_auc_counts_ties_half(spark):
