@@ -205,7 +205,8 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str
     sets = stored(rows.filter("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("id"), F.any_value("prefix").alias("prefix"))
                   .withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    entries = sets.select("node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("at", "token"))
+    entries = sets.select("node", F.col("n_shingles").alias("size"), F.inline(F.transform("prefix", lambda token, at: F.struct(
+        at.alias("at"), token.alias("token"), F.when(at > 0, F.element_at("prefix", at)).alias("previous")))))
     lists = stored(entries.join(entries.groupBy("token").count().filter("count > 1").select("token"), "token", "left_semi"), "lists")
     front = lists.groupBy("token").agg(F.min(F.struct("at", "size", "node")).alias("x"))
     first = verified(_pairs(front, lists.select("token", F.struct("node", "size", "at").alias("y")), like, F.lit(True)), sets, texts, like)
@@ -213,11 +214,13 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str
     # what the first answers have brought together needs no more comparisons
     groups = connected_components(first)
     known = stored(lists.join(groups, "node", "left").select("token", F.struct(
-        "node", "size", "at", F.coalesce("component", "node").alias("component")).alias("y")), "known")
+        "node", "size", "at", "previous", F.coalesce("component", "node").alias("component")).alias("y")), "known")
     front = known.groupBy("token").agg(F.min(F.struct("y.at", "y.size", "y.node", "y.component")).alias("front"))
     still_open = (known.join(front, "token").filter("y.component != front.component")
                   .select("token", F.col("y").alias("x"), F.col("front.node").alias("front")))
-    rest = _pairs(still_open, known, like, F.expr("x.component != y.component AND y.node != front"))
+    # two sets that also share the token before this one have met in that token's list
+    rest = _pairs(still_open, known, like, F.expr(
+        "x.component != y.component AND y.node != front AND NOT coalesce(x.previous = y.previous, false)"))
     links = first.union(verified(rest, sets, texts, like))
 
     labels = connected_components(links)

@@ -61,6 +61,16 @@ def split_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
     return Sentences(np.stack([(f % np.uint64(BUCKETS)).astype(np.int32) for f in features], 1), starts, text, spans)
 
 
+def read_sentences(texts: pa.Array) -> Sentences:
+    """Sentences of many texts, split a block at a time to save memory."""
+    parts, word, text = [], 0, 0
+    for batch in blocks(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), limit=1 << 20):
+        found = split_sentences(*buffers(batch.column("text")))
+        parts.append(found._replace(starts=found.starts + word, text=found.text + text))
+        word, text = word + len(found.features), text + batch.num_rows
+    return Sentences(*map(np.concatenate, zip(*parts, strict=True)))
+
+
 class Model(NamedTuple):
     """Weights of hashed features, the log-odds of a sentence without any, and the document scores' calibration."""
 
@@ -85,13 +95,13 @@ class Model(NamedTuple):
         return np.exp(-np.logaddexp(0, -self.slope * self.text_odds(odds, text, texts) - self.shift))
 
 
-def fit(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, epochs: int = 20, rate: float = 0.6,
+def fit(found: Sentences, toxic: np.ndarray, epochs: int = 20, rate: float = 0.6,
         batch: int = 512, min_texts: int = 3, seed: int = 7) -> Model:
     """Maximise the likelihood of the document labels through the noisy-or (AdaGrad).
 
     Features found in fewer than ``min_texts`` documents keep no weight.
     """
-    found, texts = split_sentences(data, offsets), len(toxic)
+    texts = len(toxic)
     rare = _rare(found, min_texts)
     weights, seen, bias, bias_seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-3), -6.0, 1e-3
     ends = np.append(found.starts[1:], len(found.features))
@@ -121,9 +131,8 @@ def fit(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, epochs: int =
     return Model(weights.astype(np.float32), float(bias))
 
 
-def calibrate(model: Model, data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> Model:
+def calibrate(model: Model, found: Sentences, toxic: np.ndarray) -> Model:
     """Fit slope and shift of the document scores on documents the weights have not seen."""
-    found = split_sentences(data, offsets)
     odds = model.text_odds(model.sentence_odds(found), found.text, len(toxic))
     x, prior = np.stack([odds, np.ones(len(odds))], 1), np.array([1.0, 0.0])
     at = prior.copy()
@@ -159,8 +168,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc
         return Model(np.zeros(BUCKETS, np.float32), 0.0)
     kept_back = rows.num_rows // 5
     texts, toxic = rows.column("text").combine_chunks(), rows.column("toxic").to_numpy()
-    model = fit(*buffers(texts[kept_back:]), toxic[kept_back:])
-    return calibrate(model, *buffers(texts[:kept_back]), toxic[:kept_back]) if kept_back else model
+    model = fit(read_sentences(texts[kept_back:]), toxic[kept_back:])
+    return calibrate(model, read_sentences(texts[:kept_back]), toxic[:kept_back]) if kept_back else model
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", columns: list[str] | None = None,
