@@ -20,7 +20,7 @@ from tessera.llm.text import blocks, buffers, words
 CAPACITY = 4096
 #: Pieces are packed in groups of about so many tokens; a group leaves one poorly filled sequence at most.
 GROUP_TOKENS = 4096 * CAPACITY
-_CACHED_WORDS = 4_000_000
+_CACHED_WORDS = 2_000_000
 
 
 class OpenBins:
@@ -93,7 +93,8 @@ class WordTokenizer:
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Encode new words; ``hashes`` are in order."""
-        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [encoded.ids for low in range(0, len(texts), 4096)  # an encoding takes much more memory than its ids
+                 for encoded in self.tokenizer.encode_batch_fast(texts[low:low + 4096], add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int32, len(found))
         begins = len(self.ids) + np.cumsum(sizes, dtype=np.int32) - sizes
         at = np.searchsorted(self.hashes, hashes)

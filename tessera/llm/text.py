@@ -58,7 +58,7 @@ class Words(NamedTuple):
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
