@@ -20,7 +20,7 @@ from tessera.llm.text import blocks, buffers, words
 CAPACITY = 4096
 #: Pieces are packed in groups of about so many tokens; a group leaves one poorly filled sequence at most.
 GROUP_TOKENS = 4096 * CAPACITY
-_CACHED_WORDS = 2_000_000
+_CACHED_WORDS = 1_500_000
 
 
 class OpenBins:

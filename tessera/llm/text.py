@@ -69,6 +69,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+    pa.default_memory_pool().release_unused()  # workers live on after a task
 
 
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
