@@ -7,6 +7,8 @@ its lists from being compared pair by pair:
 
 * a list is kept in order of position, and what lies too deep in both sets to
   leave room for the needed overlap is skipped in blocks;
+* each entry carries the parities of its set, which prove most pairs that share
+  only a frequent shingle to differ too much;
 * each list first compares its front set with all others.  Sets found similar
   to it share its answers, so later only pairs are compared that these answers
   have not yet brought together.
@@ -31,6 +33,8 @@ from tessera.llm.text import LOWER, blocks, buffers, mix, ngrams, words
 BUCKETS = 1 << 22
 #: Occurrences from which a task reports a bucket.
 REPORTED = 8
+#: Each set has the parity of its shingles in so many classes.
+PARITIES = 256
 
 
 class Similarity(NamedTuple):
@@ -63,6 +67,15 @@ def digest(sets: np.ndarray, first: np.ndarray, salt: int) -> np.ndarray:
     return (total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
+def parities(own: np.ndarray) -> np.ndarray:
+    """Whether a set has an odd number of shingles in each class, as bits.
+
+    Two sets differ in at least as many shingles as in parities.
+    """
+    odd = np.bincount((own % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
     """For each bucket of shingles, the binary logarithm of its occurrences if they are many, else 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +93,7 @@ def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def prefixes(texts: DataFrame, like: Similarity) -> DataFrame:
-    """For each row: id, n_shingles, a 128-bit digest of the set (low, high), and its prefix.
+    """For each row: id, n_shingles, a 128-bit digest of the set (low, high), its parities and its prefix.
 
     A prefix token is a shingle's hash whose last byte is its frequency class.
     """
@@ -92,28 +105,34 @@ def prefixes(texts: DataFrame, like: Similarity) -> DataFrame:
             kind = classes.value[(sets % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
             order = (kind << np.uint64(56)) | (sets >> np.uint64(8))
             sizes = np.diff(first)
-            parts = []
+            parts, odd = [], []
             for a, b, size in zip(first[:-1].tolist(), first[1:].tolist(), sizes.tolist(), strict=True):
                 want = size + (-like.percent * size) // 100 + 1 if size else 0
                 own = order[a:b]
+                odd.append(parities(sets[a:b]))
                 parts.append(np.sort(np.partition(own, want - 1)[:want] if want < size else own))
             tokens = np.concatenate([*parts, order[:0]])
             tokens = (tokens << np.uint64(8)) | (tokens >> np.uint64(56))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(tokens.view(np.int64)))
             digests = [pa.array(digest(sets, first, k)) for k in (1, 2)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes.astype(np.int32)), *digests, lists],
-                                             names=["id", "n_shingles", "low", "high", "prefix"])
+            odd = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * (PARITIES // 64), pa.int32()),
+                                           pa.array(np.concatenate([*odd, np.empty(0, np.int64)])))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes.astype(np.int32)), *digests, odd, lists],
+                                             names=["id", "n_shingles", "low", "high", "odd", "prefix"])
 
     schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), *(T.StructField(*x) for x in (
-        ("n_shingles", T.IntegerType()), ("low", T.LongType()), ("high", T.LongType()), ("prefix", T.ArrayType(T.LongType()))))])
+        ("n_shingles", T.IntegerType()), ("low", T.LongType()), ("high", T.LongType()),
+        ("odd", T.ArrayType(T.LongType())), ("prefix", T.ArrayType(T.LongType()))))])
     return texts.mapInArrow(run, schema)
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and positions in a shared list leave room for the needed overlap."""
+    """Whether sizes, parities and positions in a shared list leave room for the needed overlap."""
     need = f"ceil({percent} * ({a}.size + {b}.size) / (100D + {percent}))"
+    differ = " + ".join(f"bit_count({a}.odd[{i}] ^ {b}.odd[{i}])" for i in range(PARITIES // 64))
     return F.expr(f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size) "
-                  f"AND least({a}.size - {a}.at, {b}.size - {b}.at) >= {need}")
+                  f"AND least({a}.size - {a}.at, {b}.size - {b}.at) >= {need} "
+                  f"AND {differ} <= {a}.size + {b}.size - 2 * {need}")
 
 
 def needed_overlap(a: int, b: int, percent: int) -> int:
@@ -202,19 +221,21 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str
     rows = stored(prefixes(texts, like), "prefixes")
     # equal sets are one node: copies add nothing to the index
     key = ["low", "high", "n_shingles"]
-    sets = stored(rows.filter("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("id"), F.any_value("prefix").alias("prefix"))
+    sets = stored(rows.filter("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("id"), F.any_value("odd").alias("odd"),
+                                                                  F.any_value("prefix").alias("prefix"))
                   .withColumn("node", F.monotonically_increasing_id()), "sets")
 
     entries = sets.select("node", F.col("n_shingles").alias("size"), F.inline(F.transform("prefix", lambda token, at: F.struct(
         at.alias("at"), token.alias("token"), F.when(at > 0, F.element_at("prefix", at)).alias("previous")))))
-    lists = stored(entries.join(entries.groupBy("token").count().filter("count > 1").select("token"), "token", "left_semi"), "lists")
-    front = lists.groupBy("token").agg(F.min(F.struct("at", "size", "node")).alias("x"))
-    first = verified(_pairs(front, lists.select("token", F.struct("node", "size", "at").alias("y")), like, F.lit(True)), sets, texts, like)
+    lists = stored(entries.join(entries.groupBy("token").count().filter("count > 1").select("token"), "token", "left_semi")
+                   .join(sets.select("node", "odd"), "node"), "lists")
+    front = lists.groupBy("token").agg(F.min(F.struct("at", "size", "node", "odd")).alias("x"))
+    first = verified(_pairs(front, lists.select("token", F.struct("node", "size", "at", "odd").alias("y")), like, F.lit(True)), sets, texts, like)
 
     # what the first answers have brought together needs no more comparisons
     groups = connected_components(first)
     known = stored(lists.join(groups, "node", "left").select("token", F.struct(
-        "node", "size", "at", "previous", F.coalesce("component", "node").alias("component")).alias("y")), "known")
+        "node", "size", "at", "odd", "previous", F.coalesce("component", "node").alias("component")).alias("y")), "known")
     front = known.groupBy("token").agg(F.min(F.struct("y.at", "y.size", "y.node", "y.component")).alias("front"))
     still_open = (known.join(front, "token").filter("y.component != front.component")
                   .select("token", F.col("y").alias("x"), F.col("front.node").alias("front")))
