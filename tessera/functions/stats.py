@@ -1,8 +1,7 @@
 """Statistic expressions matching the usual sample definitions.
 
 Spark's ``skewness`` and ``kurtosis`` are population moments; the report
-values are the bias-adjusted sample versions.  Quantiles use the exact
-``percentile`` aggregate (linear interpolation between order statistics).
+values are the bias-adjusted sample versions.
 """
 
 from __future__ import annotations
@@ -23,11 +22,6 @@ def adjusted_kurtosis(n: Column, g2: Column) -> Column:
     return F.when(n >= 4, (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * g2 + 6))
 
 
-def quantiles(c: Column, probs: list[float]) -> Column:
-    """Exact quantiles (linear interpolation) as an array aggregate."""
-    return F.percentile(c, F.array(*[F.lit(float(p)) for p in probs]))
-
-
 def ratio(num: Column, den: Column) -> Column:
     """num / den, or 0 when the denominator is 0 (metric convention)."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)

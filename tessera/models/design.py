@@ -105,10 +105,10 @@ class Design:
 
 
 def fit_design(train: DataFrame, numeric: list[str], text: list[str] = (), scale: bool = False,
-               derived: dict[str, str] | None = None, max_slots: int = 200,
+               derived: dict[str, str] | None = None,
                sources: dict[str, str] | None = None) -> Design:
-    """Learn fills (median / most frequent), one-hot slots (training values,
-    sorted) and optional z-scaling (mean, population std) on training rows.
+    """Learn fills (median / most frequent), one-hot slots (all training values,
+    sorted: text features are columns of few categories) and optional z-scaling (mean, population std) on training rows.
     ``sources`` gives SQL for numeric inputs computed from raw columns."""
     sources = dict(sources or {})
     raw = train
@@ -120,7 +120,7 @@ def fit_design(train: DataFrame, numeric: list[str], text: list[str] = (), scale
     slots = {}
     for c in text:
         vals = [r[0] for r in train.where(col(c).isNotNull()).select(col(c)).distinct()
-                .orderBy(col(c)).limit(max_slots).collect()]
+                .orderBy(col(c)).collect()]
         slots[c] = vals
     d = Design(list(numeric), fills, list(text), text_fills, slots, None, dict(derived or {}), sources)
     if scale:

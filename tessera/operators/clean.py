@@ -10,11 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import col, field_type, is_numeric, missing, value
+from tessera.functions.ranking import global_row_number
 from tessera.operators.profile import iqr_fences, medians, most_frequent
 
 
@@ -105,17 +106,12 @@ def outlier_log(df: DataFrame, name: str) -> DataFrame:
     return df.select([shifted_log(x, m).alias(c) if c == name else col(c) for c in df.columns])
 
 
-MAX_ONEHOT_VALUES = 10_000
-
-
 def encode_onehot(df: DataFrame, name: str) -> DataFrame:
     """Replace a column by one 0/1 column per observed value (``name_value``);
-    a null sets none of them."""
+    a null sets none of them.  The result is as wide as the column has values:
+    use a label or capped encoding for columns with very many."""
     values = [r[0] for r in df.where(col(name).isNotNull()).select(col(name)).distinct()
-              .orderBy(col(name)).limit(MAX_ONEHOT_VALUES + 1).collect()]
-    if len(values) > MAX_ONEHOT_VALUES:
-        raise ValueError(f"{name}: more than {MAX_ONEHOT_VALUES} values; use a label or "
-                         "capped encoding instead")
+              .orderBy(col(name)).collect()]
     out = []
     for c in df.columns:
         if c == name:
@@ -132,10 +128,8 @@ def encode_label(df: DataFrame, name: str, out_name: str | None = None) -> DataF
     back (broadcast by AQE when small)."""
     text = F.coalesce(col(name).cast("string"), F.lit("nan"))
     keyed = df.withColumn("__v", text)
-    codes = keyed.select("__v").distinct()
-    # numbering needs one ordered pass over the distinct values (the dictionary itself)
-    codes = codes.select("__v", (F.row_number().over(Window.orderBy("__v")) - 1)
-                         .cast("int").alias("__code"))
+    codes = global_row_number(keyed.select("__v").distinct(), [F.col("__v")], "__code")
+    codes = codes.select("__v", (F.col("__code") - 1).cast("int").alias("__code"))
     target = out_name or name
     joined = keyed.join(codes, "__v", "left")
     return joined.select([F.col("__code").alias(target) if c == name else col(c)

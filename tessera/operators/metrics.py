@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.quantiles import exact_quantiles
 from tessera.functions.ranking import global_row_number
 from tessera.functions.stats import ratio
 
@@ -255,8 +256,10 @@ def regression_metrics(scored: DataFrame, actual: str = "actual", predicted: str
     """Rows, MAE, median absolute error, RMSE and R2, one row."""
     e = F.col(actual) - F.col(predicted)
     a = scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs(e)).alias("mae"),
-                   F.percentile(F.abs(e), 0.5).alias("medae"), F.avg(e * e).alias("mse"),
+                   F.avg(e * e).alias("mse"),
                    F.sum(e * e).alias("sse"), F.var_pop(actual).alias("vy"))
+    middle = exact_quantiles(scored.select(F.abs(e).alias("x")), "x", [0.5])
+    a = a.join(F.broadcast(middle), F.lit(True), "left").withColumn("medae", F.col("quants")[0])  # one row each
     return a.select("rows", "mae", "medae", F.sqrt("mse").alias("rmse"),
                     F.when(F.col("vy") > 0, 1 - F.col("sse") / (F.col("vy") * F.col("rows")))
                     .alias("r2"))

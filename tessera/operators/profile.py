@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from tessera.functions.columns import (
     col, field_type, is_floating, is_numeric, missing, numeric_columns,
     string_columns, value)
-from tessera.functions.stats import adjusted_kurtosis, adjusted_skew, quantiles
+from tessera.functions.quantiles import column_quantiles, exact_quantiles, fitted_quantiles
+from tessera.functions.stats import adjusted_kurtosis, adjusted_skew
 
 SUMMARY_FIELDS = ("column_name", "dtype", "position", "rows", "missing", "present",
                   "unique", "mean", "std", "min", "max", "g1", "g2", "quants")
@@ -45,8 +46,6 @@ def column_summary(df: DataFrame, columns: list[str] | None = None, *,
                 aggs += [F.avg(d).alias(f"a{i}"), F.stddev_samp(d).alias(f"s{i}"),
                          F.min(d).alias(f"lo{i}"), F.max(d).alias(f"hi{i}"),
                          F.skewness(d).alias(f"g{i}"), F.kurtosis(d).alias(f"k{i}")]
-            if probs:
-                aggs.append(quantiles(d, probs).alias(f"q{i}"))
     wide = df.agg(*aggs)
     null_d = F.lit(None).cast("double")
     null_q = F.lit(None).cast("array<double>")
@@ -64,9 +63,14 @@ def column_summary(df: DataFrame, columns: list[str] | None = None, *,
             *[(F.col(f"{p}{i}") if numeric and moments else null_d).cast("double").alias(a)
               for p, a in (("a", "mean"), ("s", "std"), ("lo", "min"), ("hi", "max"),
                            ("g", "g1"), ("k", "g2"))],
-            (F.col(f"q{i}") if numeric and probs else null_q).alias("quants"),
+            null_q.alias("quants"),
         ))
-    return wide.select(F.inline(F.array(*structs)))
+    summary = wide.select(F.inline(F.array(*structs)))
+    numeric_names = [c for c in names if is_numeric(field_type(df, c))]
+    if not probs or not numeric_names:
+        return summary
+    quants = column_quantiles(df, numeric_names, probs)  # one row per column
+    return summary.drop("quants").join(F.broadcast(quants), "column_name", "left").select(*SUMMARY_FIELDS)
 
 
 def _round(c, digits=4):
@@ -501,8 +505,9 @@ def box_stats_by(df: DataFrame, column: str, by: str, factor: float = 1.5) -> Da
     x = value(df, column).cast("double")
     rows = df.where(x.isNotNull()).select(col(by).alias("g"), x.alias("x"))
     q = rows.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("min"), F.max("x").alias("max"),
-        quantiles(F.col("x"), [0.25, 0.5, 0.75]).alias("qs"))
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("min"), F.max("x").alias("max"))
+    quants = exact_quantiles(rows, "x", [0.25, 0.5, 0.75], "g").select(F.col("g").alias("of"), F.col("quants").alias("qs"))
+    q = q.join(quants, F.col("g").eqNullSafe(F.col("of")))
     q = q.select("g", "n", "min", "max", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
                  F.col("qs")[2].alias("q3"))
     lo = F.col("q1") - factor * (F.col("q3") - F.col("q1"))
@@ -704,7 +709,5 @@ def most_frequent(df: DataFrame, column: str):
 
 
 def medians(df: DataFrame, columns: list[str]) -> dict:
-    """Exact medians (linear interpolation) of several columns in one pass."""
-    r = df.agg(*[F.percentile(value(df, c).cast("double"), 0.5).alias(f"m{i}")
-                 for i, c in enumerate(columns)]).first()
-    return {c: r[f"m{i}"] for i, c in enumerate(columns)}
+    """Exact medians (linear interpolation) of several columns."""
+    return {c: q[0] if q else None for c, q in fitted_quantiles(df, columns, [0.5]).items()}
