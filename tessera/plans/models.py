@@ -160,7 +160,8 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _terms(SURVIVAL_NUMERIC + ["female"], np.array(coef), spark)
 
 
-def _classifiers(n_train: int) -> dict:
+def survival_classifiers() -> dict:
+    """An untrained estimator for each tree family."""
     return {
         "decision_tree": DecisionTreeClassifier(labelCol="survived", seed=SEED, maxDepth=5),
         "random_forest": RandomForestClassifier(labelCol="survived", seed=SEED, numTrees=60,
@@ -213,7 +214,7 @@ def tree_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     tr, te = survival_windows(spark, data_dir)
     d = tree_design(tr)
     parts = []
-    for name, est in _classifiers(tr.count()).items():
+    for name, est in survival_classifiers().items():
         m = fit_pipeline(d, est, tr)
         s = m.transform(te).select("passenger_id", vector_to_array("probability")[1].alias("p_1"))
         parts.append(s.select(F.lit(name).alias("model"), "passenger_id", "p_1"))
