@@ -1,6 +1,7 @@
-"""Interpolated modified Kneser-Ney bigram model of a corpus.
+"""Interpolated modified Kneser-Ney model of a corpus, of any order from word pairs on.
 
-Spark counts word pairs in shards.  Each shard becomes a pair of sorted arrays
+Spark counts n-grams in shards by their last two words, so that a shard alone
+tells the counts of all shorter n-grams down to pairs.  It becomes sorted arrays
 (hash and count) in the shared folder, and scoring tasks map these files into
 memory, so the model grows with the corpus without passing through the driver
 or having to fit into a task's memory.
@@ -22,33 +23,62 @@ from pyspark.sql import functions as F
 from tessera.llm.store import new_folder
 from tessera.llm.text import LOWER, blocks, buffers, mix, words
 
-#: Stand for the edges of a text; no word hashes to them but by chance.
-BEGIN, END = np.uint64(1), np.uint64(2)
-#: Bytes of training text for each shard of pairs, and tokens that a counting task sorts at once.
+#: Stand for what lies before a text's begin, and for its edges; no word hashes to them but by chance.
+NOTHING, BEGIN, END = np.uint64(0), np.uint64(1), np.uint64(2)
+#: Bytes of training text for each shard of n-grams, and tokens that a counting task sorts at once.
 SHARD_BYTES, TASK_TOKENS = 16 << 20, 6 << 20
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Instead of a shard: marks the rows that carry totals.
 TOTALS = -1
-#: Figures kept for each word: as a token, the occurrences and the words seen before it;
-#: as a context, the occurrences and the words seen after it once, twice and more often.
-FIGURES = ("count", "before", "context", "once", "twice", "more")
+#: Stored counts take one byte; those from here on are kept beside them.
+LARGE = 255
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each token and of the one before it, and where each text begins; every text has an end token."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each token, and where each text begins; every text has an end token."""
     found = words(data, offsets, LOWER)
     first = found.first + np.arange(len(found.first))
-    after = np.full(first[-1], END)
-    after[np.delete(np.arange(first[-1]), first[1:] - 1)] = found.hashes
-    before = np.empty_like(after)
-    before[1:] = after[:-1]
-    before[first[:-1]] = BEGIN
-    return before, after, first
+    out = np.full(first[-1], END)
+    out[np.delete(np.arange(first[-1]), first[1:] - 1)] = found.hashes
+    return out, first
 
 
-def shard_of(before: np.ndarray, after: np.ndarray, shards: int) -> np.ndarray:
-    """Pairs are dealt by context; each context spreads over eight shards, as some are very frequent."""
-    return ((mix(before) + (after >> np.uint64(61))) % np.uint64(shards)).astype(np.int64)
+def with_history(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
+    """The n-gram that ends in each token, as one array for each of its words; ``starts`` are the texts' first tokens."""
+    grams = [tokens]
+    for edge in (BEGIN, *[NOTHING] * (order - 2)):
+        before = np.empty_like(tokens)
+        before[1:] = grams[0][:-1]
+        before[starts] = edge
+        grams.insert(0, before)
+    return grams
+
+
+def gram_hashes(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams without their last word, and of the whole n-grams."""
+    context = whole = grams[0]
+    for word in grams[1:]:
+        context, whole = whole, mix(whole * _PAIR + word)
+    return context, whole
+
+
+def spread(shards: int) -> int:
+    """Over how many shards the n-grams with one word before the last are dealt, as some words are very frequent."""
+    return min(8, 1 + shards // 32)
+
+
+def shard_of(before: np.ndarray, part: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of n-grams by the word before the last, and by the part that their last word belongs to."""
+    return ((mix(before) % np.uint64(shards) + part) % np.uint64(shards)).astype(np.int64)
+
+
+def part_of(after: np.ndarray, shards: int) -> np.ndarray:
+    return (after >> np.uint64(32)) % np.uint64(spread(shards))
+
+
+def by_shard(shard: np.ndarray, shards: int) -> np.ndarray:
+    """Stable order by shard."""
+    return np.argsort(shard.astype(np.uint16 if shards <= 1 << 16 else np.uint32), kind="stable")
 
 
 def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,38 +110,60 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(temporary, f"{folder}/{name}.npy")
 
 
+def save_figures(folder: str, kind: str, shard: int, keys: np.ndarray, figures: np.ndarray) -> None:
+    """Write sorted keys and their rows of figures; a shard without keys has no files."""
+    if not len(keys):
+        return
+    large = np.flatnonzero(figures.ravel() >= LARGE)
+    if len(large):
+        _save(folder, f"{kind}-large-{shard}", np.stack([large, figures.ravel()[large]]))
+    _save(folder, f"{kind}-figures-{shard}", np.minimum(figures, LARGE).astype(np.uint8))
+    _save(folder, f"{kind}-{shard}", keys)
+
+
 @lru_cache(maxsize=1 << 16)
 def _load(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Word pairs of a task's texts with their counts, packed by shard.
+def count_grams(batches: Iterator[pa.RecordBatch], shards: int, order: int) -> Iterator[pa.RecordBatch]:
+    """N-grams of a task's texts with their counts, packed by shard.
 
-    A context is written once for all its words in a shard: ``c0`` contexts,
-    ``c1`` their number of words, ``c2`` words, ``c3`` counts.
+    ``n`` n-grams are written as ``words``, the different words among them,
+    ``codes``, the place of each n-gram's words there, and ``counts``.
     """
     held: list[tuple[np.ndarray, np.ndarray]] = []
     waiting = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
-        before, after = (np.concatenate(x) for x in zip(*held, strict=True))
-        shard = shard_of(before, after, shards)
-        order = np.argsort(before ^ (after >> np.uint64(32)), kind="stable")
-        order = order[np.argsort(shard[order].astype(np.uint16 if shards <= 1 << 16 else np.uint32), kind="stable")]
-        shard, before, after = shard[order], before[order], after[order]
-        new = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1]) | (shard[1:] != shard[:-1])))
-        counts = np.diff(np.append(new, len(order))).astype(np.uint32)
-        shard, before, after = shard[new], before[new], after[new]
-        head = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (shard[1:] != shard[:-1])))
-        runs = np.diff(np.append(head, len(new))).astype(np.uint32)
-        contexts, pairs = _pack(shard[head], before[head], runs), _pack(shard, after, counts)
-        yield pa.RecordBatch.from_arrays([*contexts.columns, *pairs.columns[1:]], names=["shard", "c0", "c1", "c2", "c3"])
+        starts = np.concatenate([first + begin for (_, first), begin in zip(held, np.cumsum([0, *(len(t) for t, _ in held[:-1])]), strict=True)])
+        # the marks are the smallest hashes, so that each is its own code
+        vocabulary, codes = np.unique(np.concatenate([[NOTHING, BEGIN, END], *(t for t, _ in held)]), return_inverse=True)
+        grams = with_history(codes[3:].astype(np.uint32), starts, order)
+        shard = shard_of(vocabulary, np.uint64(0), shards)[grams[-2]] + part_of(vocabulary, shards)[grams[-1]].astype(np.int64)
+        shard %= shards
+        alike = gram_hashes([g.astype(np.uint64) for g in grams])[1] >> np.uint64(24)
+        at = np.argsort(grams[-2].astype(np.uint64) << np.uint64(40) | alike)
+        at = at[by_shard(shard[at], shards)]
+        shard, grams = shard[at], [g[at] for g in grams]
+        new = np.append(True, shard[1:] != shard[:-1])
+        for g in grams:
+            new[1:] |= g[1:] != g[:-1]
+        new = np.flatnonzero(new)
+        counts = np.diff(np.append(new, len(at)))
+        shard, grams = shard[new], [g[new] for g in grams]
+        bounds = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
+        for a, b in zip(bounds.tolist(), [*bounds[1:].tolist(), len(shard)], strict=True):
+            known, places = np.unique(np.concatenate([g[a:b] for g in grams]), return_inverse=True)
+            yield pa.RecordBatch.from_pydict({
+                "shard": [int(shard[a])], "n": [b - a], "words": [vocabulary[known].tobytes()],
+                "codes": [places.astype(np.min_scalar_type(len(known))).tobytes()],
+                "counts": [counts[a:b].astype(np.min_scalar_type(counts[a:b].max())).tobytes()]})
 
     for batch in blocks(batches):
-        before, after, _ = tokens(*buffers(batch.column("text")))
-        held.append((before, after))
-        waiting += len(after)
+        found, first = tokens(*buffers(batch.column("text")))
+        held.append((found, first[:-1]))
+        waiting += len(found)
         if waiting >= TASK_TOKENS:
             yield from flush()
             held, waiting = [], 0
@@ -119,42 +171,57 @@ def count_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
         yield from flush()
 
 
-def merge_pairs(table: pa.Table, folder: str, shards: int) -> pa.Table:
-    """Save one shard's pairs, and return what they say about single words, packed by the word's shard."""
+def read_grams(table: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """What ``count_grams`` has packed for one shard: an array for each word of the n-grams, and their counts."""
+    parts, counts = [], []
+    for n, known, codes, count in zip(*(table.column(c).to_pylist() for c in ("n", "words", "codes", "counts")), strict=True):
+        places = np.frombuffer(codes, f"u{len(codes) // (n * order)}")
+        parts.append(np.frombuffer(known, np.uint64)[places].reshape(order, n))
+        counts.append(np.frombuffer(count, f"u{len(count) // n}").astype(np.int64))
+    return list(np.concatenate(parts, axis=1)), np.concatenate(counts)
+
+
+def merge_grams(table: pa.Table, folder: str, shards: int, order: int) -> pa.Table:
+    """Save one shard's n-grams of all orders, and return what they say about single words, packed by the word's shard.
+
+    Shorter n-grams count the different words before them; at a text's begin,
+    where there are none, they count how often they occur.
+    """
     shard = table.column("shard")[0].as_py()
-    before = np.repeat(_unpack(table, "c0", np.uint64), _unpack(table, "c1", np.uint32))
-    after, counts = _unpack(table, "c2", np.uint64), _unpack(table, "c3", np.uint32).astype(np.int64)
-    keys = mix(before * _PAIR + after)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    counts, keys = np.add.reduceat(counts[order], new), keys[new]
-    before, after = before[order[new]], after[order[new]]
-    _save(folder, f"pairs-{shard}", keys)
-    _save(folder, f"pair-counts-{shard}", counts.astype(np.uint32))
-    one, two = counts == 1, counts == 2
-    ones, none = np.ones(len(counts), np.int64), np.zeros(len(counts), np.int64)
-    left = add_up(after, np.stack([counts, ones, none, none, none, none], 1))
-    right = add_up(before, np.stack([none, none, counts, one, two, ~(one | two)], 1))
-    word, figures = add_up(np.concatenate([left[0], right[0]]), np.concatenate([left[1], right[1]]))
+    grams, counts = read_grams(table, order)
+    occurrences, sizes = add_up(grams[-1], counts), []
+    for size in range(order, 1, -1):
+        context, keys = gram_hashes(grams)
+        at = np.argsort(keys)
+        keys = keys[at]
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts, at = keys[new], np.add.reduceat(counts[at], new), at[new]
+        grams, context = [g[at] for g in grams], context[at]
+        whole = grams[0] != NOTHING
+        own = counts[whole]
+        save_figures(folder, f"grams{size}", shard, keys[whole], own)
+        one, two = own == 1, own == 2
+        save_figures(folder, f"contexts{size}", shard, *add_up(context[whole], np.stack([own, one, two, ~(one | two)], 1)))
+        sizes.insert(0, count_sizes(own))
+        grams, counts = grams[1:], np.where(whole, 1, counts)
+    word, before = add_up(grams[0], counts)
+    figures = np.stack([occurrences[1], before], 1)
     part = (word % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    totals = pa.RecordBatch.from_pydict({"shard": [TOTALS], "c0": [count_sizes(counts).tobytes()], "c1": [b""]})
-    return pa.Table.from_batches([_pack(part[order], word[order], figures[order].astype(np.uint32)), totals])
+    at = by_shard(part, shards)
+    totals = pa.RecordBatch.from_pydict({"shard": [TOTALS], "c0": [np.concatenate(sizes).tobytes()], "c1": [b""]})
+    return pa.Table.from_batches([_pack(part[at], word[at], figures[at]), totals])
 
 
-def merge_words(table: pa.Table, folder: str) -> pa.Table:
-    """Save one shard of the vocabulary and return its totals."""
+def merge_words(table: pa.Table, folder: str, order: int) -> pa.Table:
+    """Save one shard of the vocabulary (occurrences and different words before) and return its totals."""
     shard = table.column("shard")[0].as_py()
     if shard == TOTALS:
-        sizes = _unpack(table, "c0", np.int64).reshape(-1, 4).sum(0)
-        return pa.table({"tokens": [0], "types": [0], "pairs": [0], "sizes": [[0] * 4], "pair_sizes": [sizes.tolist()]})
-    figures = _unpack(table, "c1", np.uint32).reshape(-1, len(FIGURES)).astype(np.int64)
-    word, figures = add_up(_unpack(table, "c0", np.uint64), figures)
-    _save(folder, f"words-{shard}", word)
-    _save(folder, f"word-figures-{shard}", figures.astype(np.uint32 if figures.max() < 1 << 32 else np.int64))
-    return pa.table({"tokens": [int(figures[:, 0].sum())], "types": [int((figures[:, 0] > 0).sum())],
-                     "pairs": [int(figures[:, 1].sum())], "sizes": [count_sizes(figures[:, 1]).tolist()], "pair_sizes": [[0] * 4]})
+        sizes = _unpack(table, "c0", np.int64).reshape(-1, 4 * (order - 1)).sum(0)
+        return pa.table({"tokens": [0], "types": [0], "pairs": [0], "sizes": [[0] * 4 + sizes.tolist()]})
+    word, figures = add_up(_unpack(table, "c0", np.uint64), _unpack(table, "c1", np.int64).reshape(-1, 2))
+    save_figures(folder, "words", shard, word, figures)
+    return pa.table({"tokens": [int(figures[:, 0].sum())], "types": [len(word)], "pairs": [int(figures[:, 1].sum())],
+                     "sizes": [count_sizes(figures[:, 1]).tolist() + [0] * 4 * (order - 1)]})
 
 
 def count_sizes(counts: np.ndarray) -> np.ndarray:
@@ -176,19 +243,18 @@ class Model(NamedTuple):
 
     folder: str
     shards: int
+    order: int
     tokens: int
     types: int
     pairs: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: list[np.ndarray]  # of words, pairs and so on
     word_sizes: np.ndarray  # words with one, two and more different words before them
 
-    def look_up(self, kind: str, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Stored values of the keys, zeros where they are unknown."""
-        names = {"pairs": "pair-counts", "words": "word-figures"}
-        order = np.lexsort((keys, shard))
+    def look_up(self, kind: str, width: int, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Stored figures of the keys, ``width`` for each, zeros where they are unknown; fastest if the keys are in order."""
+        order = by_shard(shard, self.shards)
         bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        out = np.zeros((len(keys), len(FIGURES)) if kind == "words" else len(keys), np.int64)
+        out = np.zeros((len(keys), width), np.int64)
         for number in np.flatnonzero(np.diff(bounds)):
             path = f"{self.folder}/{kind}-{number}.npy"
             if not os.path.exists(path):
@@ -196,27 +262,41 @@ class Model(NamedTuple):
             known, mine = _load(path), order[bounds[number]:bounds[number + 1]]
             at = np.minimum(np.searchsorted(known, keys[mine]), len(known) - 1)
             hit = known[at] == keys[mine]
-            out[mine[hit]] = _load(f"{self.folder}/{names[kind]}-{number}.npy")[at[hit]]
+            at, mine = at[hit], mine[hit]
+            figures = _load(f"{self.folder}/{kind}-figures-{number}.npy")[at].reshape(-1, width).astype(np.int64)
+            row, column = np.nonzero(figures == LARGE)
+            if len(row):
+                places, values = _load(f"{self.folder}/{kind}-large-{number}.npy")
+                figures[row, column] = values[np.searchsorted(places, at[row] * width + column)]
+            out[mine] = figures
         return out
 
-    def figures(self, hashes: np.ndarray) -> np.ndarray:
-        return self.look_up("words", (hashes % np.uint64(self.shards)).astype(np.int64), hashes)
-
-    def log_probabilities(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token after the one before it, and the token's training count."""
-        pairs, inverse = np.unique(mix(before * _PAIR + after), return_index=True, return_inverse=True)[1:]
-        before, after = before[pairs], after[pairs]
-        vocabulary, at = np.unique(np.concatenate([before, after]), return_inverse=True)
-        figures = self.figures(vocabulary)
-        context, word = figures[at[:len(before)]], figures[at[len(before):]]
-        counts = self.look_up("pairs", shard_of(before, after, self.shards), mix(before * _PAIR + after))
-        seen = word[:, 1]
-        spare = self.word_sizes @ self.word_discounts[1:] / max(1, self.pairs) if self.pairs else 1.0
-        single = (seen - self.word_discounts[np.minimum(seen, 3)]) / max(1, self.pairs) + spare / (self.types + 1)
-        total = np.maximum(context[:, 2], 1)
-        back = np.where(context[:, 2] > 0, context[:, 3:] @ self.pair_discounts[1:] / total, 1.0)
-        p = (counts - self.pair_discounts[np.minimum(counts, 3)]) / total + back * single
-        return np.log10(p)[inverse], word[inverse, 0]
+    def words(self, hashes: np.ndarray) -> np.ndarray:
+        """Occurrences of each word, and how many different words come before it."""
+        hashes, inverse = np.unique(hashes, return_inverse=True)
+        return self.look_up("words", 2, (hashes % np.uint64(self.shards)).astype(np.int64), hashes)[inverse]
+
+    def contexts(self, size: int, before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """For each context of n-grams of a size: their counts' sum, and how many have counts of 1, 2 and more."""
+        hashes, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        return sum(self.look_up(f"contexts{size}", 4, shard_of(before[first], np.uint64(part), self.shards), hashes)
+                   for part in range(spread(self.shards)))[inverse]
+
+    def probabilities(self, grams: list[np.ndarray]) -> np.ndarray:
+        """Probability of the last word of each n-gram after the others."""
+        size, discount = len(grams), self.discounts[len(grams) - 1]
+        context, keys = gram_hashes(grams)
+        keys, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        grams, context = [g[first] for g in grams], context[first]
+        if size == 1:
+            seen = self.words(keys)[:, 1]
+            spare = self.word_sizes @ discount[1:] / self.pairs if self.pairs else 1.0
+            return ((seen - discount[np.minimum(seen, 3)]) / max(1, self.pairs) + spare / (self.types + 1))[inverse]
+        counts = self.look_up(f"grams{size}", 1, shard_of(grams[-2], part_of(grams[-1], self.shards), self.shards), keys)[:, 0]
+        figures = self.contexts(size, grams[-2], context)
+        total = np.maximum(figures[:, 0], 1)
+        back = np.where(figures[:, 0] > 0, figures[:, 1:] @ discount[1:] / total, 1.0)
+        return ((counts - discount[np.minimum(counts, 3)]) / total + back * self.probabilities(grams[1:]))[inverse]
 
 
 def shared_path(folder: str) -> str:
@@ -227,21 +307,24 @@ def shared_path(folder: str) -> str:
     return url.path
 
 
-def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) -> Model:
-    """Count all texts of ``docs`` and store the model below the shared work folder."""
-    folder = shared_path(folder or new_folder(docs, "bigrams"))
+def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, order: int = 2) -> Model:
+    """Count all texts of ``docs`` and store the model below the shared work folder.
+
+    Each word is predicted from the ``order - 1`` words before it.
+    """
+    if order < 2:
+        raise ValueError(f"the model needs an order of 2 or more, not {order}")
+    folder = shared_path(folder or new_folder(docs, "ngrams"))
     os.makedirs(folder, exist_ok=True)
     texts = docs.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 8 + size // SHARD_BYTES
-    rows = (texts.mapInArrow(lambda batches: count_pairs(batches, shards), "shard long, c0 binary, c1 binary, c2 binary, c3 binary")
-            .groupBy("shard").applyInArrow(lambda table: merge_pairs(table, folder, shards), "shard long, c0 binary, c1 binary")
-            .groupBy("shard").applyInArrow(lambda table: merge_words(table, folder),
-                                           "tokens long, types long, pairs long, sizes array<long>, pair_sizes array<long>")
-            .agg(F.sum("tokens"), F.sum("types"), F.sum("pairs"),
-                 *(F.sum(F.col(name)[i]) for name in ("sizes", "pair_sizes") for i in range(4))).first())
+    rows = (texts.mapInArrow(lambda batches: count_grams(batches, shards, order), "shard long, n long, words binary, codes binary, counts binary")
+            .groupBy("shard").applyInArrow(lambda table: merge_grams(table, folder, shards, order), "shard long, c0 binary, c1 binary")
+            .groupBy("shard").applyInArrow(lambda table: merge_words(table, folder, order), "tokens long, types long, pairs long, sizes array<long>")
+            .agg(F.sum("tokens"), F.sum("types"), F.sum("pairs"), *(F.sum(F.col("sizes")[i]) for i in range(4 * order))).first())
     total, types, pairs, *sizes = (x or 0 for x in rows)
-    return Model(folder, int(shards), total, types, pairs, discounts(sizes[4:]), discounts(sizes[:4]),
+    return Model(folder, int(shards), order, total, types, pairs, [discounts(sizes[i:i + 4]) for i in range(0, 4 * order, 4)],
                  np.array([sizes[0], sizes[1], types - sizes[0] - sizes[1]], float))
 
 
@@ -259,8 +342,9 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text", columns:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text_col):
-            before, after, first = tokens(*buffers(batch.column(text_col)))
-            logs, counts = model.log_probabilities(before, after)
+            found, first = tokens(*buffers(batch.column(text_col)))
+            logs = np.log10(model.probabilities(with_history(found, first[:-1], model.order)))
+            counts = model.words(found)[:, 0]
             base = np.log10((counts + 1) / (model.tokens + model.types + 1))
             length = np.diff(first)
             score = np.add.reduceat(logs, first[:-1])

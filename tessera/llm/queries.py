@@ -62,10 +62,10 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a language model trained on six sevenths of them; the rest is held out."""
+    """Score every document with a trigram model trained on six sevenths of them; the rest is held out."""
     docs = read_table(spark, data_dir, "documents")
     held_out = _part(7) == 2
-    model = kneser_ney.train(docs.filter(~F.coalesce(held_out, F.lit(False))))
+    model = kneser_ney.train(docs.filter(~F.coalesce(held_out, F.lit(False))), order=3)
     return (kneser_ney.score_texts(docs, model, columns=["doc_id"])
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                     "base_score", "score", "perplexity"))

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import hnsw, kneser_ney, toxicity, warc
@@ -54,6 +55,41 @@ def test_language_model_equals_plain_counts(odd_documents):
         assert math.isclose(r.score, score, rel_tol=1e-9) and math.isclose(r.base_score, base, rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_contexts_equal_plain_counts(odd_documents, order):
+    model = kneser_ney.train(odd_documents.filter("doc_id % 7 != 2"), order=order)
+    out = kneser_ney.score_texts(odd_documents, model).select("doc_id", "text", "score").collect()
+
+    def grams(text):
+        """For each token, it and up to ``order - 1`` tokens before it, the begin included."""
+        tokens = ["<begin>", *WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+        return [tuple(tokens[max(0, i - order + 1):i + 1]) for i in range(1, len(tokens))]
+
+    raw = Counter(g for r in out if r.doc_id is not None and r.doc_id % 7 != 2 for g in grams(r.text))
+    counts = {order: {g: n for g, n in raw.items() if len(g) == order}}
+    for size in range(order - 1, 0, -1):  # different words before, but occurrences at the begin
+        counts[size] = Counter(g[1:] for g in counts[size + 1]) + Counter({g: n for g, n in raw.items() if len(g) == size})
+    discount, followers = {}, defaultdict(list)
+    for size, known in counts.items():
+        n = Counter(known.values())
+        discount[size] = [0, 0.5, 0.5, 0.5]
+        if n[1] and n[2] and n[3]:
+            y = n[1] / (n[1] + 2 * n[2])
+            discount[size] = [0, *(min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) for k in (1, 2, 3))]
+        for g, count in known.items():
+            followers[g[:-1]].append(count)
+
+    def probability(g):
+        if not g:
+            return 1 / (len(counts[1]) + 1)
+        lower, own, d = probability(g[1:]), followers.get(g[:-1]), discount[len(g)]
+        count = counts[len(g)].get(g, 0)
+        return (count - d[min(count, 3)] + sum(d[min(n, 3)] for n in own) * lower) / sum(own) if own else lower
+
+    for r in out:
+        assert math.isclose(r.score, sum(math.log10(probability(g)) for g in grams(r.text)), rel_tol=1e-9)
+
+
 def test_language_model_of_nothing(odd_documents):
     model = kneser_ney.train(odd_documents.limit(0))
     row = kneser_ney.score_texts(odd_documents.filter("text = 'word'"), model).first()
