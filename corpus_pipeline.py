@@ -31,10 +31,21 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
-    groups = jaccard.similar_groups(docs)
-    gone = stored(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return join_small(docs, gone, ["doc_id"], "left_anti").select(COLUMNS)
+    """Keep one row of each group of near copies: that with the smallest id, one without an id only if no other has one.
+
+    Rows are told apart by id and text, as an id may be missing, repeated or
+    stand for several texts.  Of rows that repeat both, one stays.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    known = rows.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    members = stored(jaccard.similar_groups(rows, id_col="row").select("row", "component_id").distinct().join(known, "row"), "members")
+    first = (members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first"))
+             .select("first.row"))
+    gone = stored(members.join(first, "row", "left_anti").select("row"), "near-copies")
+    repeated = stored(members.filter("copies > 1").select("row"), "repeated-rows")
+    left = join_small(rows, gone, ["row"], "left_anti")
+    return (join_small(left, repeated, ["row"], "left_anti").select("row", *COLUMNS)
+            .union(join_small(left, repeated, ["row"], "left_semi").select("row", *COLUMNS).dropDuplicates(["row"])).select(COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,3 +32,18 @@ def test_stages_take_effect(spark, tmp_path, monkeypatch):
     assert ids["quality rules"] - ids["n-gram Jaccard join"] == {near_copy}
     assert ids["best-fit packing"] == ids["substring dedup"] == ids["n-gram Jaccard join"]
     assert passage in kept["n-gram Jaccard join"][repeats_passage] and passage not in kept["substring dedup"][repeats_passage]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    # made-up texts under repeated, reused and missing ids
+    rng = random.Random(9)
+    a, b, c, d, e, f = (" ".join(f"word{rng.randrange(900)}" for _ in range(100)) for _ in range(6))
+    rows = [(1, a), (1, a), (2, f"{a} more"),  # a repeated row and a near copy
+            (3, b), (7, f"{b} more"), (7, c),  # the second id also stands for a text of its own
+            (None, d), (None, f"{d} more"), (9, f"{d} again"),  # near copies without an id
+            (None, e), (None, e), (None, f)]  # no id at all
+    docs = spark.createDataFrame([(i, text, "en", "src", len(text)) for i, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long").repartition(4)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == corpus_pipeline.COLUMNS
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted([(1, a), (3, b), (7, c), (9, f"{d} again"), (0, e), (0, f)])
