@@ -2,11 +2,12 @@
 
 Two sets that are similar enough share a shingle among the first few of each,
 when the shingles are ordered from rare to frequent.  An inverted index of
-those prefixes therefore finds every link.  Two relations between sets keep
-its lists from being compared pair by pair:
+those prefixes therefore finds every link.  The entries of a list are joined pair
+by pair, so a frequent shingle's list of unlike sets costs the square of its
+length.  Relations between sets spare most pairs any further work:
 
-* a list is kept in order of position, and what lies too deep in both sets to
-  leave room for the needed overlap is skipped in blocks;
+* a pair is dropped if the shared shingle lies too deep in either set to leave
+  room for the needed overlap, or if the sizes differ too much;
 * each entry carries the parities of its set, which prove most pairs that share
   only a frequent shingle to differ too much;
 * each list first compares its front set with all others.  Sets found similar
