@@ -4,7 +4,7 @@ tables and on the small table copy with nulls, repeats and repeated keys."""
 import pytest
 
 from tessera.plans import profiling, profiling_sql, runs, runs_sql
-from conftest import duck, rows_of
+from comparison import duck, rows_of
 
 CASES = [
     (profiling.class_balance, profiling_sql.CLASS_BALANCE_SQL, ["staff"]),
