@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, hnsw, jaccard, kneser_ney, packing, repetition, sharding, substring, toxicity
+from tessera.llm import bpe, decontaminate, hnsw, jaccard, kneser_ney, packing, repetition, sharding, substring, toxicity
 from tessera.llm.store import new_folder
 from tessera.sources.tables import read_table
 
@@ -75,3 +75,11 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document with a multilingual byte-level vocabulary."""
     return bpe.tokenize(read_table(spark, data_dir, "documents"),
                         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), with_ids=False)
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in ten-word passages of the benchmark, and of which items."""
+    found = decontaminate.benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                                            columns=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
