@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tessera.llm.store import stored
 
 WORDS = 10
-#: Distinct benchmark n-grams that one pass over the documents holds in memory.
-WINDOWS_A_PASS = 500_000
+#: Bytes of benchmark n-grams that one pass over the documents holds in memory.
+BYTES_A_PASS = 64 << 20
 #: Everything in ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
@@ -57,13 +57,15 @@ def _hits(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
         rows = (rows.withColumn("key", _key("words", F.col("place"), width))
                 .join(F.broadcast(own), F.col("key") == F.col(f"key_{width}"), "left").drop("key", f"key_{width}"))
     found = F.array(*(F.when(F.col(f"passage_{width}") == _passage("words", F.col("place"), width),
-                             F.struct(F.col("place").alias("start"), (F.col("place") + width).alias("end"), F.col(f"items_{width}").alias("items")))
+                             F.struct(F.col("place").alias("start"), (F.col("place") + width).alias("end")))
                       for width in widths))
+    items = F.array_compact(F.array(*(F.when(found[i].isNotNull(), F.col(f"items_{width}")) for i, width in enumerate(widths))))
     some = F.coalesce(*(F.col(f"passage_{width}") for width in widths)).isNotNull() if widths else F.lit(False)
     first = F.col("place") == 0
-    found = found if widths else F.array().cast("array<struct<start: int, end: int, items: array<string>>>")
+    if not widths:
+        found, items = F.array().cast("array<struct<start: int, end: int>>"), F.array().cast("array<array<string>>")
     return rows.filter(first | some).select("row", F.when(first, F.col("own")).alias("own"),
-                                            F.when(first, F.size("words")).alias("n_words"), F.explode_outer(found).alias("hit"))
+                                            F.when(first, F.size("words")).alias("n_words"), found.alias("hits"), items.alias("items"))
 
 
 def _merged(spans: Column) -> Column:
@@ -78,7 +80,7 @@ def _merged(spans: Column) -> Column:
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, text_col: str = "text",
-                      columns: list[str] | None = None, windows_a_pass: int = WINDOWS_A_PASS) -> DataFrame:
+                      columns: list[str] | None = None, bytes_a_pass: int = BYTES_A_PASS) -> DataFrame:
     """Which words of every whole document lie in passages of the benchmark.
 
     ``benchmark`` has item_id and text.  Words are compared without ASCII
@@ -92,14 +94,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, words: int = WORDS,
     null or blank text has no words; an empty benchmark hits nothing; repeated
     rows give repeated results.
 
-    The benchmark's windows are broadcast, at most ``windows_a_pass`` at a time:
-    a larger benchmark takes several passes over the documents.
+    The benchmark's windows are broadcast, about ``bytes_a_pass`` at a time: a larger benchmark takes several passes over the documents.
     """
     names = ["n_words", "spans", "n_hit", "items"]
     keep = [c for c in (docs.columns if columns is None else columns) if c not in names]
     windows = stored(benchmark_windows(benchmark, words), "benchmark-windows")
-    sizes = {r["width"]: r["count"] for r in windows.groupBy("width").count().collect()}  # one row a width
-    passes = max(1, math.ceil(sum(sizes.values()) / windows_a_pass))
+    weight = 64 + F.octet_length("passage") + F.octet_length(F.array_join("items", " ")) + 8 * F.size("items")
+    sizes = {r["width"]: r["size"] for r in windows.groupBy("width").agg(F.sum(weight).alias("size")).collect()}  # one row a width
+    passes = max(1, math.ceil(sum(sizes.values()) / bytes_a_pass))
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("own"),
                          normalised_words(F.col(text_col)).alias("words"))
     if passes > 1:
@@ -110,8 +112,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, words: int = WORDS,
         hits = part if hits is None else hits.unionByName(part)
     merged = (hits.groupBy("row").agg(
         F.first("own", ignorenulls=True).alias("own"), F.max("n_words").cast("long").alias("n_words"),
-        F.collect_set(F.struct("hit.start", "hit.end")).alias("found"), F.collect_set("hit.items").alias("items"))
-        .withColumn("spans", _merged(F.array_sort(F.filter("found", lambda s: s["start"].isNotNull())))))
+        F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_set("items")).alias("items"))
+        .withColumn("spans", _merged(F.array_sort(F.array_compact("hits")))))
     return merged.select(*(F.col("own")[c].alias(c) for c in keep), "n_words", "spans",
                          F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_hit"),
                          F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))

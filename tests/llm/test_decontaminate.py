@@ -41,9 +41,9 @@ def items(spark, odd_documents):
     return spark.createDataFrame(rows, "item_id long, text string"), rows
 
 
-@pytest.mark.parametrize("windows_a_pass", [decontaminate.WINDOWS_A_PASS, 40])
-def test_overlap_of_every_document(odd_documents, items, windows_a_pass):
-    found = decontaminate.benchmark_overlap(odd_documents, items[0], columns=["doc_id", "text", "score"], windows_a_pass=windows_a_pass).collect()
+@pytest.mark.parametrize("bytes_a_pass", [decontaminate.BYTES_A_PASS, 8000])
+def test_overlap_of_every_document(odd_documents, items, bytes_a_pass):
+    found = decontaminate.benchmark_overlap(odd_documents, items[0], columns=["doc_id", "text", "score"], bytes_a_pass=bytes_a_pass).collect()
     assert len(found) == odd_documents.count()
     for row in found:
         count, hit, names = overlap(row.text, items[1], 10)
