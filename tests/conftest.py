@@ -23,6 +23,11 @@ def sf001():
     return f"{DATA_ROOT}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf0001():
+    return f"{DATA_ROOT}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def odd():
     return f"{DATA_ROOT}/odd"
