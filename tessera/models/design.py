@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import col, value
+from tessera.functions.quantiles import fitted_quantiles
 from tessera.operators.profile import medians, most_frequent
 from tessera.sources.tables import read_table
 
@@ -65,6 +66,7 @@ class Design:
     scale: dict[str, tuple[float, float]] | None = None
     derived: dict[str, str] = field(default_factory=dict)
     sources: dict[str, str] = field(default_factory=dict)
+    bounds: dict[str, tuple[float, float]] = field(default_factory=dict)
 
     def names(self) -> list[str]:
         out = [f"f_{c}" for c in self.numeric]
@@ -86,6 +88,9 @@ class Design:
         for c in self.numeric:
             src = self.sources.get(c, f"CAST(`{c}` AS DOUBLE)")
             x = f"coalesce(nanvl(CAST({src} AS DOUBLE), CAST(NULL AS DOUBLE)), {float(self.fills[c])!r})"
+            if c in self.bounds:
+                low, high = self.bounds[c]
+                x = f"least(greatest({x}, {low!r}), {high!r})"
             if self.scale is not None:
                 m, s = self.scale[c]
                 x = f"(({x}) - {m!r}) / {s!r}"
@@ -106,10 +111,11 @@ class Design:
 
 def fit_design(train: DataFrame, numeric: list[str], text: list[str] = (), scale: bool = False,
                derived: dict[str, str] | None = None,
-               sources: dict[str, str] | None = None) -> Design:
+               sources: dict[str, str] | None = None, clip: float | None = None) -> Design:
     """Learn fills (median / most frequent), one-hot slots (all training values,
     sorted: text features are columns of few categories) and optional z-scaling (mean, population std) on training rows.
-    ``sources`` gives SQL for numeric inputs computed from raw columns."""
+    ``sources`` gives SQL for numeric inputs computed from raw columns.  ``clip``
+    limits filled numbers to that many interquartile ranges around the quartiles."""
     sources = dict(sources or {})
     raw = train
     if sources:
@@ -123,6 +129,12 @@ def fit_design(train: DataFrame, numeric: list[str], text: list[str] = (), scale
                 .orderBy(col(c)).collect()]
         slots[c] = vals
     d = Design(list(numeric), fills, list(text), text_fills, slots, None, dict(derived or {}), sources)
+    if clip is not None:
+        filled = SQLTransformer(statement=d.statement()).transform(raw)
+        quartiles = fitted_quantiles(filled, [f"f_{c}" for c in numeric], [0.25, 0.75])
+        for c in numeric:
+            low, high = quartiles[f"f_{c}"] or (0.0, 0.0)
+            d.bounds[c] = low - clip * (high - low), high + clip * (high - low)
     if scale:
         filled = SQLTransformer(statement=d.statement()).transform(raw)
         r = filled.agg(*[F.avg(f"f_{c}").alias(f"m{i}") for i, c in enumerate(numeric)],
