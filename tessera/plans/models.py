@@ -4,12 +4,14 @@ on the earlier window and applied to the later one."""
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-    MultilayerPerceptronClassifier, RandomForestClassifier)
+    RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tessera.functions.columns import col
 from tessera.models import linear as L
+from tessera.models import network
 from tessera.models.design import (
     PRICE_LINEAR, SURVIVAL_NUMERIC, SURVIVAL_TEXT, Design, fit_design, fit_pipeline,
     price_windows, survival_windows)
@@ -333,35 +336,82 @@ HIDDEN, HIDDEN_SMALL, SMALL_SET = (32, 16), (16, 8), 500
 
 
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multilayer perceptron with early stopping: trained in short rounds
-    from the previous weights, stopping when the log-loss on a held-out 10 %
-    share has not improved for 10 rounds; the best weights are kept."""
+    """Network of ReLU layers with early stopping on a tenth of the training rows."""
+    ensure_checkpoint_dir(spark)
     tr, te = survival_windows(spark, data_dir)
     d = survival_linear_design(tr)
-    stages = d.stages()
-
-    def prep(df: DataFrame) -> DataFrame:
-        return stages[1].transform(stages[0].transform(df))
-    ftr = prep(tr).withColumn("__v", F.pmod(F.xxhash64(F.lit(SEED), "passenger_id"), F.lit(10)) == 0)
-    fit_rows, valid = ftr.where(~F.col("__v")), ftr.where(F.col("__v"))
-    n_in = len(d.names())
-    layers = [n_in, *(HIDDEN_SMALL if tr.count() < SMALL_SET else HIDDEN), 2]
-    best, best_loss, stale, weights = None, math.inf, 0, None
-    for _ in range(60):
-        est = MultilayerPerceptronClassifier(labelCol="survived", layers=layers, seed=SEED,
-                                             maxIter=5, stepSize=0.03, solver="l-bfgs")
-        if weights is not None:
-            est.setInitialWeights(weights)
-        m = est.fit(fit_rows)
-        weights = m.weights
-        p = m.transform(valid).select("survived", vector_to_array("probability")[1].alias("p"))
-        q = F.least(F.greatest(F.col("p"), F.lit(1e-15)), F.lit(1 - 1e-15))
-        loss = p.agg(-F.avg(F.col("survived") * F.log(q) + (1 - F.col("survived")) * F.log(1 - q))).first()[0]
-        if loss < best_loss - 1e-4:
-            best, best_loss, stale = m, loss, 0
-        else:
-            stale += 1
-            if stale >= 10:
-                break
-    s = best.transform(prep(te)).select("passenger_id", vector_to_array("probability")[1].alias("p_1"))
+    sql, x = d.stages()[0], F.array(*d.names())
+    hidden = HIDDEN_SMALL if tr.count() < SMALL_SET else HIDDEN
+    fitted = network.train(sql.transform(tr), "passenger_id", x, F.col("survived"), hidden, "log", penalty=1e-4, seed=SEED)
+    s = sql.transform(te).select("passenger_id", network.predicted(fitted, x).alias("p_1"))
     return s.select("passenger_id", "p_1", (F.col("p_1") >= 0.5).cast("int").alias("prediction"))
+
+
+def adaboost_regressor(train: DataFrame, test: DataFrame, label: str, rounds: int = 30, depth: int = 5) -> DataFrame:
+    """Boosted trees for numbers: rows that a tree misses most weigh more in the
+    next one, and the prediction is the median of the trees' by their weight.
+    Returns ``test`` with ``prediction``."""
+    cur, votes = train.withColumn("__w", F.lit(1.0)), []
+    for _ in range(rounds):
+        model = DecisionTreeRegressor(labelCol=label, weightCol="__w", maxDepth=depth, seed=SEED).fit(cur)
+        missed = model.transform(cur).withColumn("__miss", F.abs(F.col("prediction") - F.col(label))).drop("prediction").checkpoint()
+        most, total = missed.agg(F.max("__miss"), F.sum("__w")).first()
+        if not most:  # a tree without errors decides alone
+            votes = [(1.0, model)]
+            break
+        loss = missed.agg(F.sum(F.col("__w") * F.col("__miss") / F.lit(most))).first()[0] / total
+        if loss >= 0.5:
+            votes = votes or [(1.0, model)]
+            break
+        beta = loss / (1 - loss)
+        votes.append((-math.log(beta), model))
+        cur = missed.withColumn("__w", F.col("__w") * F.pow(F.lit(beta), 1 - F.col("__miss") / F.lit(most)) / F.lit(total)).drop("__miss")
+    scored = test
+    for i, (_, model) in enumerate(votes):
+        scored = model.transform(scored).withColumnRenamed("prediction", f"__p{i}")
+    names = [f"__p{i}" for i in range(len(votes))]
+    ordered = F.array_sort(F.array(*[F.struct(F.col(n).alias("p"), F.lit(w).alias("w")) for n, (w, _) in zip(names, votes)]))
+    half = sum(w for w, _ in votes) / 2
+    median = F.aggregate(ordered, F.struct(F.lit(0.0).alias("seen"), F.lit(None).cast("double").alias("p")), lambda done, vote: F.struct(
+        (done["seen"] + vote["w"]).alias("seen"), F.coalesce(done["p"], F.when(done["seen"] + vote["w"] >= half, vote["p"])).alias("p")))
+    return scored.withColumn("prediction", median["p"]).drop(*names)
+
+
+def more_price_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Further families for sale price, fitted beside each other: trees without
+    bootstrap on few thresholds, boosting on fine ones, boosting by row weight,
+    a support-vector regression on random Fourier features of an RBF kernel, and
+    a network.  The last two learn the z-scored price."""
+    ensure_checkpoint_dir(spark)
+    tr, te = price_windows(spark, data_dir)
+    tr, te = with_derived(tr).checkpoint(), with_derived(te).checkpoint()
+    plain = price_design(tr)
+    scaled = fit_design(tr, PRICE_NUMERIC + list(PRICE_DERIVED), PRICE_TEXT, scale=True)
+    sql, assembler = plain.stages()
+    ftr, fte = (assembler.transform(sql.transform(rows)).select("home_id", "sale_price", "features").checkpoint() for rows in (tr, te))
+    ztr, zte = (scaled.stages()[0].transform(rows) for rows in (tr, te))
+    mean, spread = ftr.agg(F.avg("sale_price"), F.stddev_pop("sale_price")).first()
+    price = (F.col("sale_price") - F.lit(mean)) / F.lit(spread or 1.0)
+    names = scaled.names()
+    variance = ztr.agg(sum(F.var_pop(n) for n in names)).first()[0]
+
+    def trees(estimator) -> DataFrame:
+        return estimator.fit(ftr).transform(fte)
+
+    def learned(x: F.Column, hidden: tuple[int, ...], loss: str, penalty: float, held_back: float) -> DataFrame:
+        fitted = network.train(ztr, "home_id", x, price, hidden, loss, penalty, held_back, seed=SEED)
+        return zte.withColumn("prediction", network.predicted(fitted, x) * (spread or 1.0) + mean)
+
+    kernel = vector_to_array(rff_features(names, 300, 1 / max(variance, 1e-12), SEED))
+    families = {
+        "extra_trees": (trees, RandomForestRegressor(labelCol="sale_price", seed=SEED, numTrees=60, maxDepth=10, bootstrap=False,
+                                                     featureSubsetStrategy="onethird", maxBins=8)),
+        "hist_gradient_boosting": (trees, GBTRegressor(labelCol="sale_price", seed=SEED, maxIter=40, maxDepth=5, stepSize=0.1, maxBins=255)),
+        "adaboost": (adaboost_regressor, ftr, fte, "sale_price"),
+        "svm": (learned, kernel, (), "tube", 1.0, 0.0),
+        "mlp": (learned, F.array(*names), (64, 32), "square", 1e-4, 0.1),
+    }
+    with ThreadPoolExecutor(len(families)) as pool:
+        scored = list(pool.map(lambda task: task[0](*task[1:]), families.values()))
+    parts = [s.select(F.lit(name).alias("model"), "home_id", "prediction") for name, s in zip(families, scored)]
+    return reduce(DataFrame.unionByName, parts)
