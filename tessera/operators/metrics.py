@@ -8,6 +8,8 @@ range-partitioned order, so no step holds every row in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,6 +157,23 @@ def binary_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
                     ratio(F.col("auc_num"), F.col("P").cast("double") * F.col("N")).alias("roc_auc"))
 
 
+def roc_auc_by_class(scored: DataFrame, scores: dict[str, str], label: str = "label") -> DataFrame:
+    """Tie-aware ROC AUC of each class against all others, and their mean weighted by rows.
+
+    ``scores`` names the score column of each class.  Returns class, rows and
+    auc; a class without rows, or without any other rows, has none.  The last row,
+    ``weighted``, counts all rows."""
+    parts = []
+    for name, score in scores.items():
+        counts = score_counts(scored.select((F.col(label).cast("string") == name).cast("int").alias("label"), F.col(score).alias("score")))
+        sums = cumulative_from_top(counts).agg(roc_auc(counts).alias("won"), F.coalesce(F.sum("pos"), F.lit(0)).alias("rows"), F.sum("neg").alias("rest"))
+        parts.append(sums.select(F.lit(name).alias("class"), "rows", (F.col("won") / F.nullif(F.col("rows").cast("double") * F.col("rest"), F.lit(0.0))).alias("auc")))
+    each = reduce(DataFrame.unionByName, parts)
+    known = F.when(F.col("auc").isNotNull(), F.col("rows"))
+    total = each.agg(F.sum("rows").alias("rows"), (F.sum(F.col("auc") * F.col("rows")) / F.sum(known)).alias("auc"))
+    return each.unionByName(total.select(F.lit("weighted").alias("class"), "rows", "auc"))
+
+
 def average_precision(scored: DataFrame) -> DataFrame:
     """Step-wise average precision: sum over distinct thresholds (high to
     low) of the recall increase times the precision there."""

@@ -241,8 +241,10 @@ def smote(df: DataFrame, key: str, label: str, features: list[str], k: int = 5,
     ensure_checkpoint_dir(df.sparkSession)
     for cls, n_c in sorted(counts.items(), key=lambda t: str(t[0])):
         need = m - n_c
-        if need <= 0 or n_c < 2:
+        if need <= 0:
             continue
+        if n_c < 2:
+            raise ValueError(f"class {cls} has one row, which has no neighbour to interpolate with")
         members = rows.where(col(label) == F.lit(cls)).checkpoint()
         kk = min(k, n_c - 1)
         nbrs = knn_join(members, members.withColumnRenamed(key, "__nb"), key, "__nb", features, kk,

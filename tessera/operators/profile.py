@@ -671,6 +671,20 @@ def preview_sample(df: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:
     return (distinct.withColumn("__k", key).orderBy("__k", *cols).limit(n).drop("__k"))
 
 
+def preview_ends(df: DataFrame, key: str, n: int = 10) -> DataFrame:
+    """The first and last ``n`` distinct rows by ``key``: part (head or tail), position and all columns.
+
+    Rows of one key follow their other columns, so the result does not depend on
+    the order of the input."""
+    rows, names = df.dropDuplicates(), [key, *[c for c in df.columns if c != key]]
+    parts = []
+    for part, order in (("head", [col(c).asc() for c in names]), ("tail", [col(c).desc() for c in names])):
+        few = rows.orderBy(*order).limit(n)  # a top-n of every partition, then of those
+        position = F.row_number().over(Window.orderBy(*[col(c).asc() for c in names]))
+        parts.append(few.select(F.lit(part).alias("part"), position.alias("position"), *[col(c) for c in df.columns]))
+    return parts[0].unionByName(parts[1])
+
+
 def approx_profile(df: DataFrame, columns: list[str], quantile_columns: list[str],
                    rsd: float = 0.02, accuracy: int = 10_000) -> DataFrame:
     """Single-pass approximate profile: exact row and null counts, HyperLogLog

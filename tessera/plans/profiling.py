@@ -197,6 +197,11 @@ def preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.preview_sample(read_table(spark, data_dir, "passengers"), 500, 42)
 
 
+def preview_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last ten passengers by id."""
+    return P.preview_ends(read_table(spark, data_dir, "passengers"), "passenger_id")
+
+
 def approx_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast one-pass profile of the largest table (approximate distincts and
     price quartiles within stated errors)."""
