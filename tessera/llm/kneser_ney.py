@@ -249,6 +249,7 @@ class Model(NamedTuple):
     pairs: int
     discounts: list[np.ndarray]  # of words, pairs and so on
     word_sizes: np.ndarray  # words with one, two and more different words before them
+    files: frozenset[str]  # all arrays; one that is missing later is an error, not an unknown n-gram
 
     def look_up(self, kind: str, width: int, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Stored figures of the keys, ``width`` for each, zeros where they are unknown; fastest if the keys are in order."""
@@ -256,10 +257,9 @@ class Model(NamedTuple):
         bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
         out = np.zeros((len(keys), width), np.int64)
         for number in np.flatnonzero(np.diff(bounds)):
-            path = f"{self.folder}/{kind}-{number}.npy"
-            if not os.path.exists(path):
+            if f"{kind}-{number}.npy" not in self.files:
                 continue
-            known, mine = _load(path), order[bounds[number]:bounds[number + 1]]
+            known, mine = _load(f"{self.folder}/{kind}-{number}.npy"), order[bounds[number]:bounds[number + 1]]
             at = np.minimum(np.searchsorted(known, keys[mine]), len(known) - 1)
             hit = known[at] == keys[mine]
             at, mine = at[hit], mine[hit]
@@ -325,7 +325,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, or
             .agg(F.sum("tokens"), F.sum("types"), F.sum("pairs"), *(F.sum(F.col("sizes")[i]) for i in range(4 * order))).first())
     total, types, pairs, *sizes = (x or 0 for x in rows)
     return Model(folder, int(shards), order, total, types, pairs, [discounts(sizes[i:i + 4]) for i in range(0, 4 * order, 4)],
-                 np.array([sizes[0], sizes[1], types - sizes[0] - sizes[1]], float))
+                 np.array([sizes[0], sizes[1], types - sizes[0] - sizes[1]], float), frozenset(os.listdir(folder)))
 
 
 def score_texts(docs: DataFrame, model: Model, text_col: str = "text", columns: list[str] | None = None) -> DataFrame:

@@ -28,6 +28,10 @@ LETTERS = Alphabet(~np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _STOPS = np.isin(np.arange(256), list(b".!?\n"))
 
 
+#: Bias, slope and shift of a model without labels.
+UNTAUGHT = -10.0, 0.0, -5.0
+
+
 class Sentences(NamedTuple):
     """Sentences of a block of texts: features of their words, and their places."""
 
@@ -158,14 +162,15 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc
     """Fit the model on up to ``sample`` labelled documents for which ``usable`` holds.
 
     ``labels`` has ``id_col`` and toxic (0 or 1).  The documents are chosen by a
-    hash of their id, so the same tables give the same model.
+    hash of their id, so the same tables give the same model.  Without any, every
+    text scores near 0, so that nothing is taken for toxic.
     """
     chosen = (labels.filter(usable & F.col("toxic").isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64(id_col), id_col).limit(sample))
     rows = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
             .select("text", "toxic", F.xxhash64(id_col, "text").alias("order")).toArrow().sort_by("order"))
     if not rows.num_rows:
-        return Model(np.zeros(BUCKETS, np.float32), 0.0)
+        return Model(np.zeros(BUCKETS, np.float32), *UNTAUGHT)
     kept_back = rows.num_rows // 5
     texts, toxic = rows.column("text").combine_chunks(), rows.column("toxic").to_numpy()
     model = fit(read_sentences(texts[kept_back:]), toxic[kept_back:])

@@ -96,6 +96,13 @@ def test_language_model_of_nothing(odd_documents):
     assert (row.n_tokens, row.n_known, row.score) == (2, 0, 0.0)
 
 
+def test_lost_arrays_are_an_error(odd_documents, tmp_path):
+    model = kneser_ney.train(odd_documents.filter("doc_id % 7 != 2"), folder=str(tmp_path / "model"))
+    elsewhere = model._replace(folder=str(tmp_path / "not mounted here"))
+    with pytest.raises(Exception, match="No such file"):
+        kneser_ney.score_texts(odd_documents, elsewhere).collect()
+
+
 def test_graph_search_finds_the_nearest(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
@@ -148,7 +155,9 @@ def test_toxic_documents_and_their_sentences(spark):
     assert all(r.score < 0.5 and not r.sentences for r in out if not r.text)
     located = [(r.text.encode()[s.start:s.end].decode().lower(), r) for r in out if r.predicted for s in r.sentences]
     assert sum(any(w in text for w in insults) for text, _ in located) >= 0.95 * len(located) > 100
-    assert toxicity.score_toxicity(docs.limit(0), toxicity.train(docs, labels.limit(0), F.lit(True))).count() == 0
+    untaught = toxicity.train(docs, labels.limit(0), F.lit(True))
+    assert toxicity.score_toxicity(docs.limit(0), untaught).count() == 0
+    assert all(r.score < 0.5 and not r.predicted and not r.sentences for r in toxicity.score_toxicity(docs, untaught).collect())
 
 
 def response(body, headers=(), record_id="<urn:uuid:1>", kind="response"):
