@@ -1,7 +1,10 @@
+from threading import Barrier
+
 from pyspark.sql import functions as F
 
 from tessera.models.design import fit_design
-from tessera.plans.training import shared_designs
+from tessera.operators.metrics import per_class
+from tessera.plans.training import FOLDS, beside_folds, shared_designs
 
 
 def test_designs_of_all_folds_are_fitted_once(spark):
@@ -17,3 +20,24 @@ def test_designs_of_all_folds_are_fitted_once(spark):
     for k, train in sides.items():
         assert designs[k, False] == fit_design(train, ["x"], ["kind"])
         assert designs[k, True] == fit_design(train, ["x"], ["kind"], scale=True)
+
+
+def test_holdout_is_measured_beside_the_folds():
+    together = Barrier(FOLDS + 1, timeout=20)  # breaks unless all of them run at the same time
+
+    def measure(fold):
+        together.wait()
+        return fold / 2
+
+    def whole():
+        together.wait()
+        return "scores", 0.5
+
+    assert beside_folds(measure, whole) == ([k / 2 for k in range(FOLDS)], ("scores", 0.5))
+
+
+def test_class_counts_keep_missing_labels_and_predictions_apart(spark):
+    pairs = [(0, 0), (0, 0), (0, 1), (1, 1), (2, 0), (None, 1), (1, None), (None, None)]
+    found = per_class(spark.createDataFrame(pairs, "label int, pred int")).select("c", "tp", "support", "predicted").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("0", 2, 3, 3), ("1", 1, 2, 3), ("2", 0, 1, 0), (None, 0, 2, 0), (None, 0, 0, 2)], key=str)
