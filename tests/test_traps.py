@@ -31,6 +31,15 @@ def test_nan_is_missing(spark):
     assert r["missing"] == 3 and r["present"] == 1 and r["unique"] == 1
 
 
+def test_distinct_values_are_counted_apart_from_the_moments(spark):
+    df = spark.createDataFrame([(0.0, 1, "a", None), (-0.0, 2, "A", None), (float("nan"), 2, "a ", None), (2.5, None, None, None)],
+                               "x double, n int, s string, nothing string")
+    summary = P.column_summary(df)
+    assert [(r["column_name"], r["unique"]) for r in summary.collect()] == [("x", 2), ("n", 2), ("s", 3), ("nothing", 0)]
+    # an expanded aggregation keeps every moment of every column for each distinct value
+    assert "Expand" not in summary._jdf.queryExecution().toString()
+
+
 def test_mode_ties_to_smallest(spark):
     df = spark.createDataFrame([("b",), ("a",), ("a",), ("b",), (None,)], "c string")
     assert C.impute_mode(df, "c").where(F.col("c").isNull()).count() == 0
